@@ -95,6 +95,20 @@ def fit_standard_scaler(df: DataFrame, cols: list[str] = SCALED_COLUMNS) -> dict
     return out
 
 
+SCALE_SCHEMA = "columna string, media double, desviacion double"
+
+
+def save_scale_params(spark, params: dict[str, ScaleParams], path: str) -> None:
+    """Store fitted scaling parameters as a small table, one row per column."""
+    rows = [(p.column, p.mean, p.std) for p in params.values()]
+    spark.createDataFrame(rows, SCALE_SCHEMA).coalesce(1).write.mode("overwrite").parquet(path)
+
+
+def load_scale_params(spark, path: str) -> dict[str, ScaleParams]:
+    """Read stored scaling parameters (a handful of rows) back for scoring."""
+    return {r.columna: ScaleParams(r.columna, r.media, r.desviacion) for r in spark.read.parquet(path).collect()}
+
+
 def scaled_columns(params: dict[str, ScaleParams], suffix: str = "_scaled", digits: int = 4) -> dict:
     """Expressions ``(x - mean) / std`` (0 when std is 0), rounded half to even."""
     out = {}
