@@ -12,7 +12,9 @@ pandas compute them) are found without holding a whole column in one task:
    it. A bracket holding at most ``max_exact`` values is collected and the
    order statistic read from it; a larger one is narrowed with a sketch
    restricted to the bracket, which shrinks it about ``accuracy / 4`` times
-   per round.
+   per round. A bracket the sketch cannot shrink holds few distinct values;
+   its lowest value is then peeled off per pass (its count decides whether
+   it is the answer).
 
 Every pass is one aggregate over all requested columns and quantiles, so the
 number of passes does not grow with the number of columns.
@@ -136,6 +138,9 @@ def exact_quantiles(
             elif t.state == "collect":
                 aggs.append(F.array_sort(F.collect_list(F.when(inside, x))))
                 readers.append((t, "collect", 1))
+            elif t.state == "split":
+                aggs += [F.count_if(x <= F.lit(t.lo)), F.min(F.when((x > F.lit(t.lo)) & (x <= F.lit(t.hi)), x))]
+                readers.append((t, "split", 2))
         row = base.agg(*aggs).first()
         rounds += 1
         pos = 0
@@ -157,8 +162,21 @@ def exact_quantiles(
                     n = names[t.col]
                     t.lo, t.hi, t.below, t.inside, t.state = mins[n], maxs[n], 0, counts[n], "narrow"
             elif kind == "narrow":
-                t.lo, t.hi = got[0]
-                t.state = "count"
+                lo, hi = got[0]
+                # No progress means few distinct values in the bracket: peel them off instead.
+                t.state = "split" if (lo, hi) == (t.lo, t.hi) else "count"
+                t.lo, t.hi = lo, hi
+            elif kind == "split":
+                at_or_below, next_value = got
+                if t.k < at_or_below:
+                    t.value, t.state = t.lo, "done"
+                else:
+                    t.inside -= at_or_below - t.below
+                    t.below, t.lo = at_or_below, next_value
+                    if t.lo == t.hi:
+                        t.value, t.state = t.lo, "done"
+                    else:
+                        t.state = "collect" if t.inside <= max_exact else "narrow"
             else:
                 t.value, t.state = got[0][t.k - t.below], "done"
 

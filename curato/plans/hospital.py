@@ -23,7 +23,6 @@ from pyspark.sql import functions as F
 
 from curato.functions.dates import DEFAULT_AS_OF, parse_date
 from curato.functions.numbers import money_number, numeric_key
-from curato.functions.text import normalize_category
 from curato.operators import features as feat
 from curato.operators.dedupe import dedupe_by_key, drop_null_keys
 from curato.operators.impute import (
@@ -150,8 +149,8 @@ def clean_table(
         kept_metrics.append(F.count_if(F.col(c).isNotNull() & parsed.isNull()).alias(f"bad:{c}"))
         kept_metrics.append(F.count(parsed).alias(f"n:{c}"))
     for c in labels:
-        source = normalize_category(c) if c in CATEGORY_COLUMNS[name] else F.col(c)
-        kept_metrics.append(F.count_if(source.isNull()).alias(f"label:{c}"))
+        # Normalising keeps nulls null and non-nulls non-null, so the raw null count is the fill count.
+        kept_metrics.append(F.count_if(F.col(c).isNull()).alias(f"label:{c}"))
     deduped = dedupe_by_key(drop_null_keys(observed_raw, key), key, order).observe(seen_kept, *kept_metrics)
     deduped = materialize(deduped, f"{name}_deduped")
     head, kept = seen_raw.get, seen_kept.get

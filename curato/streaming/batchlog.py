@@ -15,7 +15,6 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
-from pyspark.sql.utils import AnalysisException
 
 
 class BatchLog:
@@ -25,6 +24,8 @@ class BatchLog:
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = spark.createDataFrame([], schema).schema if isinstance(schema, str) else schema
+        # An empty part before any batch, so the table always exists to read.
+        self.write(spark.createDataFrame([], self.schema), -1)
 
     def write(self, df: DataFrame, batch_id: int) -> None:
         target = f"{self.path}/batch_id={batch_id}/attempt={uuid.uuid4().hex}"
@@ -32,10 +33,7 @@ class BatchLog:
 
     def _all(self) -> DataFrame:
         full = StructType([*self.schema.fields]).add("batch_id", "long").add("attempt", "string")
-        try:
-            df = self.spark.read.schema(full).option("basePath", self.path).parquet(self.path)
-        except AnalysisException:
-            return self.spark.createDataFrame([], full)
+        df = self.spark.read.schema(full).option("basePath", self.path).parquet(self.path)
         first_attempt = df.groupBy("batch_id").agg(F.min("attempt").alias("attempt"))
         return df.join(F.broadcast(first_attempt), ["batch_id", "attempt"], "left_semi")
 
