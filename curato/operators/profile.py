@@ -382,20 +382,37 @@ def suggest_types(df: DataFrame, name: str, examples: int = 3) -> DataFrame:
     """Type hints (INT, FLOAT, DATETIME, CATEGORY, BOOLEAN) for text columns,
     with the values that block a numeric type. Hints are not exclusive."""
     cols = data_columns(df)
+    # Derive each column's forms once, then aggregate plain columns.
+    forms = df.select(
+        *[
+            e
+            for i, c in enumerate(cols)
+            for e in (
+                F.col(c).alias(f"_x{i}"),
+                plain_number(c).alias(f"_n{i}"),
+                parse_date(c).alias(f"_d{i}"),
+                F.lower(strip(c)).alias(f"_l{i}"),
+            )
+        ]
+    )
     aggs = []
-    for c in cols:
-        x = F.col(c)
-        num = plain_number(c)
-        low = F.lower(strip(c))
+    for i, c in enumerate(cols):
+        x, num, low = F.col(f"_x{i}"), F.col(f"_n{i}"), F.col(f"_l{i}")
         aggs += [
             F.count(x),
             F.count(num),
             F.coalesce(F.bool_and(F.when(num.isNotNull(), num == F.floor(num))), F.lit(True)),
-            F.count(parse_date(c)),
-            F.count_distinct(normalize_category(c)),
+            F.count(f"_d{i}"),
             F.array(*[F.bool_and(F.when(x.isNotNull(), low.isin(sorted(s)))) for s in BOOL_SETS]),
         ]
-    stats = df.agg(*aggs).first()
+    stats = forms.agg(*aggs).first()
+    # Distinct normalised values from pre-aggregated (column, value) pairs:
+    # one shuffle for all columns instead of one expanded copy per column.
+    per_value = _distinct_values(df)
+    norm_counts = {
+        r.columna: r.n
+        for r in per_value.groupBy("columna").agg(F.count_distinct(normalize_category("valor")).alias("n")).collect()
+    }
     blocking = (
         long_values(df, cols)
         .where(F.col("valor").isNotNull() & plain_number("valor").isNull())
@@ -412,7 +429,8 @@ def suggest_types(df: DataFrame, name: str, examples: int = 3) -> DataFrame:
     )
     hints = []
     for i, c in enumerate(cols):
-        n, n_num, whole, n_date, n_norm, bools = stats[6 * i : 6 * i + 6]
+        n, n_num, whole, n_date, bools = stats[5 * i : 5 * i + 5]
+        n_norm = norm_counts.get(c, 0)
         if n == 0:
             continue
         p = n_num / n

@@ -26,8 +26,8 @@ from curato.sources.storage import materialize, output_dir
 NUMERIC_TABLES = ["consultas", "examenes", "medicamentos"]
 QUARTILES = [0.25, 0.5, 0.75]
 SCHEMA_QUARTILES = "tabla string, columna string, n bigint, q1 double, mediana double, q3 double"
-# Distinct counts up to this many are recounted exactly.
-EXACT_DISTINCT_BELOW = 1_000
+# Columns sketched at up to this many distinct values are recounted exactly.
+EXACT_DISTINCT_BELOW = 100_000
 LOAD_SPLIT = dt.datetime(2024, 1, 1)
 
 
@@ -69,30 +69,35 @@ def approx_median_impute(spark: SparkSession, data_dir: str, accuracy: int = 10_
     return spark.createDataFrame(rows, "tabla string, columna string, relleno double, imputados bigint, n bigint")
 
 
-def approx_distinct_profile(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
-    """Distinct raw and normalised values per raw text column from HyperLogLog
-    sketches (relative error about ``rsd``); small counts are recounted exactly."""
+def approx_distinct_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct raw and normalised values per raw text column within 5%.
+
+    A coarse HyperLogLog pass (rsd 0.05) sizes every column. Columns it puts
+    at most at ``EXACT_DISTINCT_BELOW`` values are recounted exactly from
+    pre-aggregated (column, value) pairs; only larger ones pay for a precise
+    sketch (rsd 0.01, well inside the 5% bound).
+    """
     parts = []
     for name, raw in read_raw_tables(spark, data_dir).items():
         cols = data_columns(raw)
-        aggs = []
-        for c in cols:
-            aggs += [F.approx_count_distinct(c, rsd), F.approx_count_distinct(normalize_category(c), rsd)]
-        got = raw.agg(*aggs).first()
-        small = [c for i, c in enumerate(cols) if min(got[2 * i], got[2 * i + 1]) <= EXACT_DISTINCT_BELOW]
-        exact = {}
+        forms = {c: (F.col(c), normalize_category(c)) for c in cols}
+        coarse = raw.agg(*[F.approx_count_distinct(e, 0.05) for c in cols for e in forms[c]]).first()
+        estimate = {c: (coarse[2 * i], coarse[2 * i + 1]) for i, c in enumerate(cols)}
+        small = [c for c in cols if max(estimate[c]) <= EXACT_DISTINCT_BELOW]
+        large = [c for c in cols if c not in small]
+        counts = {}
         if small:
-            # Exact recount of small columns: pre-aggregated distinct values, bounded by the threshold.
             long = long_values(raw, small).where(F.col("valor").isNotNull())
-            per = long.groupBy("columna", "valor").count()
-            counted = per.groupBy("columna").agg(F.count(F.lit(1)).alias("raw"), F.count_distinct(normalize_category("valor")).alias("norm"))
-            exact = {r.columna: (r.raw, r.norm) for r in counted.collect()}
-        rows = []
-        for i, c in enumerate(cols):
-            a_raw, a_norm = got[2 * i], got[2 * i + 1]
-            e_raw, e_norm = exact.get(c, (0, 0)) if c in small else (None, None)
-            rows.append((name, c, e_raw if e_raw is not None and a_raw <= EXACT_DISTINCT_BELOW else a_raw,
-                         e_norm if e_norm is not None and a_norm <= EXACT_DISTINCT_BELOW else a_norm))
+            per_value = long.groupBy("columna", "valor").agg(F.count(F.lit(1)).alias("_k"))
+            exact = per_value.groupBy("columna").agg(
+                F.count(F.lit(1)).alias("raw"), F.count_distinct(normalize_category("valor")).alias("norm")
+            )
+            counts.update({r.columna: (r.raw, r.norm) for r in exact.collect()})
+            counts.update({c: (0, 0) for c in small if c not in counts})
+        if large:
+            fine = raw.agg(*[F.approx_count_distinct(e, 0.01) for c in large for e in forms[c]]).first()
+            counts.update({c: (fine[2 * i], fine[2 * i + 1]) for i, c in enumerate(large)})
+        rows = [(name, c, *counts[c]) for c in cols]
         parts.append(spark.createDataFrame(rows, "tabla string, columna string, distintos_crudo bigint, distintos_normalizados bigint"))
     out = parts[0]
     for p in parts[1:]:

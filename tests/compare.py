@@ -11,6 +11,7 @@ import duckdb
 
 
 def _norm(v, digits: int):
+    """A value in comparable form; floats keep ``digits`` significant digits."""
     if v is None:
         return None
     if isinstance(v, Decimal):
@@ -18,7 +19,8 @@ def _norm(v, digits: int):
     if isinstance(v, float):
         if math.isnan(v):
             return None
-        return round(v, digits) + 0.0
+        # Significant digits: sums in a different order differ in the last bits.
+        return float(f"{v:.{digits}g}") + 0.0
     if isinstance(v, dt.datetime):
         return v.replace(tzinfo=None)
     if isinstance(v, (list, tuple)):
@@ -39,7 +41,7 @@ def spark_rows(df) -> tuple[list[str], list[tuple]]:
     return df.columns, [tuple(r) for r in df.collect()]
 
 
-def mismatches(left: list[tuple], right: list[tuple], digits: int = 6) -> tuple[Counter, Counter]:
+def mismatches(left: list[tuple], right: list[tuple], digits: int = 12) -> tuple[Counter, Counter]:
     a = Counter(tuple(_norm(v, digits) for v in r) for r in left)
     b = Counter(tuple(_norm(v, digits) for v in r) for r in right)
     return a - b, b - a
