@@ -224,11 +224,16 @@ def value_frequencies(df: DataFrame, name: str, all_below: int = 30, top: int =
     """
     per_value = _distinct_values(df)
     rows = df.agg(F.count(F.lit(1)).alias("_rows"))
-    raw_distinct = per_value.groupBy("columna").agg(F.count(F.lit(1)).alias("_raw"))
+    # One row per column: which columns list every value.
+    raw_distinct = {r.columna: r._raw for r in per_value.groupBy("columna").agg(F.count(F.lit(1)).alias("_raw")).collect()}
+    few = [c for c, n in raw_distinct.items() if n <= all_below]
+    many = [c for c, n in raw_distinct.items() if n > all_below]
     norm = per_value.groupBy("columna", normalize_category("valor").alias("valor")).agg(F.sum("_k").alias("conteo"))
     rank = F.row_number().over(Window.partitionBy("columna").orderBy(F.desc("conteo"), F.asc("valor")))
-    ranked = norm.withColumn("rango", rank).join(raw_distinct, "columna")
-    kept = ranked.where((F.col("_raw") <= all_below) | (F.col("rango") <= top))
+    listed = norm.where(F.col("columna").isin(few)).withColumn("rango", rank)
+    # A plain rank filter lets Spark cut each column to its top values per partition before the shuffle.
+    top_values = norm.where(F.col("columna").isin(many)).withColumn("rango", rank).where(F.col("rango") <= top)
+    kept = listed.unionByName(top_values)
     one = F.lit(1).alias("_one")
     return kept.select("*", one).join(rows.select("*", one), "_one").select(
         F.lit(name).alias("tabla"),

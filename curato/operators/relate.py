@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from curato.functions.numbers import numeric_key, round_half_even
 
-# Right sides up to this many rows are broadcast.
-BROADCAST_ROWS = 2_000_000
+# Right sides up to this many rows are broadcast (a few tens of MB for a lookup).
+BROADCAST_ROWS = 500_000
 # A left key with more rows than this is handled apart from the shuffle join.
 HOT_KEY_ROWS = 1_000_000
 # At most this many hot keys are split off (they are collected to the driver).

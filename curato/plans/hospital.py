@@ -241,7 +241,9 @@ def prescription_rollup(prescriptions: DataFrame) -> DataFrame:
     )
 
 
-def integrate_tables(patients: DataFrame, visits: DataFrame, exams: DataFrame, prescriptions: DataFrame) -> DataFrame:
+def integrate_tables(
+    patients: DataFrame, visits: DataFrame, exams: DataFrame, prescriptions: DataFrame, patient_rows: int | None = None
+) -> DataFrame:
     """One row per clean visit and matching patient row, with the patient's
     attributes and the visit's exam and prescription rollups.
 
@@ -250,7 +252,7 @@ def integrate_tables(patients: DataFrame, visits: DataFrame, exams: DataFrame, p
     """
     v = visits.withColumns({"id_consulta": numeric_key("id_consulta"), "id_paciente": numeric_key("id_paciente")})
     p = patients.select(numeric_key("id_paciente").alias("id_paciente"), *PATIENT_ATTRIBUTES)
-    joined = lookup_join(v, p, "id_paciente", "left")
+    joined = lookup_join(v, p, "id_paciente", "left", right_rows=patient_rows)
     joined = attach_rollup(joined, exam_rollup(exams), "id_consulta", ["resultado_promedio", "n_examenes"])
     joined = attach_rollup(joined, prescription_rollup(prescriptions), "id_consulta", ["costo_medicamentos", "n_medicamentos"])
     cols = visits.columns + PATIENT_ATTRIBUTES + ["resultado_promedio", "n_examenes", "costo_medicamentos", "n_medicamentos"]
@@ -300,7 +302,9 @@ class HospitalRun:
 
     @cached_property
     def integrated(self) -> DataFrame:
-        return integrate_tables(self.patients.table, self.visits.table, self.exams.table, self.prescriptions.table)
+        return integrate_tables(
+            self.patients.table, self.visits.table, self.exams.table, self.prescriptions.table, self.patients.rows
+        )
 
     @cached_property
     def derived(self) -> DataFrame:
@@ -315,5 +319,6 @@ class HospitalRun:
         out = feat.apply_standard_scaler(d, feat.fit_standard_scaler(d))
         out = feat.apply_label_codes(out, feat.fit_label_codes(d))
         out = feat.apply_one_hot(out, feat.fit_one_hot(d))
-        with_metrics = feat.entity_metrics(out)
+        # One per-patient row per patient at most: bounded by the visit count.
+        with_metrics = feat.entity_metrics(out, right_rows=self.visits.rows)
         return materialize(with_metrics.select(*out.columns, "gasto_total_paciente", "n_consultas_paciente", "costo_promedio_consulta"))
