@@ -127,9 +127,10 @@ def clean_table(
 ) -> Cleaned:
     """Clean one raw table in the fixed step order and count what each step did.
 
-    Jobs: one write of the de-duplicated table, one pass per fitted statistic
-    (median, then IQR fences) and one write of the clean table. Every audit
-    count is observed during those writes rather than by extra passes.
+    Jobs: one write of the de-duplicated table (only when statistics are
+    fitted), one pass per fitted statistic (median, then IQR fences) and one
+    write of the clean table. Every audit count is observed during those
+    writes rather than by extra passes.
     """
     key = PRIMARY_KEYS[name]
     numeric = [c for c in NUMERIC_COLUMNS[name] if c in raw.columns]
@@ -152,16 +153,21 @@ def clean_table(
         # Normalising keeps nulls null and non-nulls non-null, so the raw null count is the fill count.
         kept_metrics.append(F.count_if(F.col(c).isNull()).alias(f"label:{c}"))
     deduped = dedupe_by_key(drop_null_keys(observed_raw, key), key, order).observe(seen_kept, *kept_metrics)
-    deduped = materialize(deduped, f"{name}_deduped")
-    head, kept = seen_raw.get, seen_kept.get
-
-    std = _standardize(name, deduped)
-    counts = {c: kept[f"n:{c}"] for c in numeric}
-    fills = fit_fill_values(std, numeric, strategy, known=(kept["rows"], counts)) if numeric else {}
+    fills, fences, outlier_cols = {}, {}, []
+    if numeric:
+        # Statistics take extra passes: write the de-duplicated rows once.
+        deduped = materialize(deduped, f"{name}_deduped")
+        kept = seen_kept.get
+        std = _standardize(name, deduped)
+        counts = {c: kept[f"n:{c}"] for c in numeric}
+        fills = fit_fill_values(std, numeric, strategy, known=(kept["rows"], counts))
+        outlier_cols = [c for c in OUTLIER_COLUMNS.get(name, []) if c in numeric]
+        filled_counts = {c: kept["rows"] if fills[c].value is not None else 0 for c in outlier_cols}
+        if outlier_cols:
+            fences = fit_iqr_fences(apply_fill_values(std, fills), outlier_cols, iqr_multiplier, known_counts=filled_counts)
+    else:
+        std = _standardize(name, deduped)
     filled = apply_fill_values(std, fills)
-    outlier_cols = [c for c in OUTLIER_COLUMNS.get(name, []) if c in numeric]
-    filled_counts = {c: kept["rows"] if fills[c].value is not None else 0 for c in outlier_cols}
-    fences = fit_iqr_fences(filled, outlier_cols, iqr_multiplier, known_counts=filled_counts) if outlier_cols else {}
 
     # Write 2: the clean table; observe outlier repairs and rows kept.
     seen_fences = Observation(f"{name}_fences")
@@ -183,6 +189,7 @@ def clean_table(
         kept_rows = labelled
     table = materialize(scrub_text(kept_rows).observe(seen_out, F.count(F.lit(1)).alias("rows")), f"{name}_clean")
     rows = seen_out.get["rows"]
+    head, kept = seen_raw.get, seen_kept.get
     outliers = seen_fences.get if fences else {}
 
     audit = [
