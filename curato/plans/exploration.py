@@ -170,7 +170,7 @@ def correlation_matrix(spark: SparkSession, data_dir: str, as_of: dt.date = DEFA
     return agg.correlation_matrix(joined, cols)
 
 
-def eda_notebook_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def exploratory_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole exploratory profile as one long table (seccion, tabla,
     columna, metrica, valor): schema, nulls, duplicates, categories, numbers,
     dates, types, strings, ranges, orphans and correlations."""
