@@ -90,11 +90,17 @@ def stream_file_audit(
     )
     lines = BatchLog(spark, f"{work}/lines", "_key struct<archivo:string,fila:long>")
     keys = BatchLog(spark, f"{work}/keys", "_key string")
+    files = BatchLog(spark, f"{work}/files", "archivo string")
 
     def process(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         line = F.struct("archivo", "fila")
-        repeated = _seen_in_batch(batch, line, lines.read(batch_id)).groupBy("archivo").agg(F.sum("_seen").alias("repetidas"))
+        names = batch.select("archivo").distinct()
+        # Lines can only repeat earlier ones when their file name came before (a re-delivered file);
+        # only then is the line history read.
+        redelivered = files.read(batch_id).join(names, "archivo", "left_semi").limit(1).count() > 0
+        history = lines.read(batch_id) if redelivered else lines.read(-1)
+        repeated = _seen_in_batch(batch, line, history).groupBy("archivo").agg(F.sum("_seen").alias("repetidas"))
         seen = _seen_in_batch(batch, F.col(key), keys.read(batch_id)).groupBy("archivo").agg(F.sum("_seen").alias("claves_vistas"))
         bad_dates = sum((F.count_if(F.col(c).isNotNull() & parse_date(c).isNull()) for c in date_cols), F.lit(0).cast("long"))
         bad_numbers = sum((F.count_if(F.col(c).isNotNull() & money_number(c).isNull()) for c in number_cols), F.lit(0).cast("long"))
@@ -108,6 +114,7 @@ def stream_file_audit(
         out = per_file.join(repeated, "archivo", "left").join(seen, "archivo", "left").fillna(0, ["repetidas", "claves_vistas"])
         audit.write(out, batch_id)
         lines.write(batch.select(line.alias("_key")).distinct(), batch_id)
+        files.write(names, batch_id)
         keys.write(batch.where(F.col(key).isNotNull()).select(F.col(key).alias("_key")).distinct(), batch_id)
         batch.unpersist()
 
