@@ -21,6 +21,7 @@ from curato.functions.numbers import first_number, plain_number, plain_or_first_
 from curato.functions.text import is_blank, normalize_category, strip
 from curato.operators.quantiles import exact_quantiles
 from curato.sources.raw import FILE_ORDER, data_columns
+from curato.sources.storage import materialize
 
 # Characters that are not letters, digits, underscore, whitespace or - . / , + ( ).
 UNUSUAL = r"(?U)[^\p{L}\p{N}_\s./,+()\-]"
@@ -245,31 +246,32 @@ def value_frequencies(df: DataFrame, name: str, all_below: int = 30, top: int =
     )
 
 
+def numeric_cells(df: DataFrame, cols: list[str]) -> DataFrame:
+    """Each numeric-intended cell parsed once: ``v<i>`` its value (plain
+    number, else first number in it), ``b<i>`` its text when not a plain
+    number. Written once so later passes read two narrow columns instead of
+    re-running the parsing regexes."""
+    out = []
+    for i, c in enumerate(cols):
+        out += [plain_or_first_number(c).alias(f"v{i}"), F.when(F.col(c).isNotNull() & plain_number(c).isNull(), F.col(c)).alias(f"b{i}")]
+    return materialize(df.select(*out), "numeric_cells")
+
+
 def numeric_profile(df: DataFrame, name: str, cols: list[str], examples: int = 5) -> DataFrame:
     """Unparseable cells with their most frequent examples, then min, max,
     mean, exact median and sample deviation of each cell's value (its plain
     number, else the first number in it)."""
     cols = [c for c in cols if c in df.columns]
-    values = {c: plain_or_first_number(c) for c in cols}
+    cells = numeric_cells(df, cols)
     aggs = []
-    for c in cols:
-        v = values[c]
-        aggs += [
-            F.count_if(F.col(c).isNotNull() & plain_number(c).isNull()),
-            F.count_if(v.isNull()),
-            F.min(v),
-            F.max(v),
-            F.avg(v),
-            F.stddev_samp(v),
-        ]
-    stats = df.agg(*aggs).first()
-    med = exact_quantiles(df, values, [0.5]).values
-    bad = (
-        long_values(df, cols)
-        .where(F.col("valor").isNotNull() & plain_number("valor").isNull())
-        .groupBy("columna", "valor")
-        .count()
-    )
+    for i, c in enumerate(cols):
+        v = F.col(f"v{i}")
+        aggs += [F.count(f"b{i}"), F.count_if(v.isNull()), F.min(v), F.max(v), F.avg(v), F.stddev_samp(v), F.count(v)]
+    stats = cells.agg(*aggs).first()
+    counts = {f"v{i}": stats[7 * i + 6] for i in range(len(cols))}
+    med = exact_quantiles(cells, [f"v{i}" for i in range(len(cols))], [0.5], known_counts=counts).values
+    bad = long_values(cells.select(*[F.col(f"b{i}").alias(c) for i, c in enumerate(cols)]), cols).where(F.col("valor").isNotNull())
+    bad = bad.groupBy("columna", "valor").count()
     rank = F.row_number().over(Window.partitionBy("columna").orderBy(F.desc("count"), F.asc("valor")))
     top = (
         bad.withColumn("_r", rank)
@@ -280,17 +282,17 @@ def numeric_profile(df: DataFrame, name: str, cols: list[str], examples: int = 5
     )
     rows = []
     for i, c in enumerate(cols):
-        s = stats[6 * i : 6 * i + 6]
+        st = stats[7 * i : 7 * i + 7]
         rows.append(
             F.struct(
                 F.lit(c).alias("columna"),
-                F.lit(s[0]).cast("long").alias("no_parseables"),
-                F.lit(s[1]).cast("long").alias("sin_valor"),
-                F.lit(s[2]).cast("double").alias("minimo"),
-                F.lit(s[3]).cast("double").alias("maximo"),
-                F.lit(s[4]).cast("double").alias("media"),
-                F.lit(med[c][0]).cast("double").alias("mediana"),
-                F.lit(s[5]).cast("double").alias("desviacion"),
+                F.lit(st[0]).cast("long").alias("no_parseables"),
+                F.lit(st[1]).cast("long").alias("sin_valor"),
+                F.lit(st[2]).cast("double").alias("minimo"),
+                F.lit(st[3]).cast("double").alias("maximo"),
+                F.lit(st[4]).cast("double").alias("media"),
+                F.lit(med[f"v{i}"][0]).cast("double").alias("mediana"),
+                F.lit(st[5]).cast("double").alias("desviacion"),
             )
         )
     base = df.sparkSession.range(1).select(_rows_of(rows))
@@ -311,12 +313,13 @@ def numeric_profile(df: DataFrame, name: str, cols: list[str], examples: int = 5
 def outlier_counts(df: DataFrame, name: str, cols: list[str], z: float = 3.0, k: float = 1.5) -> DataFrame:
     """Values beyond ``z`` population deviations and beyond the ``k`` IQR fences."""
     cols = [c for c in cols if c in df.columns]
-    values = {c: plain_or_first_number(c) for c in cols}
-    stats = df.agg(*[e for c in cols for e in (F.avg(values[c]), F.stddev_pop(values[c]))]).first()
-    q = exact_quantiles(df, values, [0.25, 0.75])
+    cells = numeric_cells(df, cols).select(*[F.col(f"v{i}").alias(c) for i, c in enumerate(cols)])
+    stats = cells.agg(*[e for c in cols for e in (F.avg(c), F.stddev_pop(c), F.count(c))]).first()
+    counts = {c: stats[3 * i + 2] for i, c in enumerate(cols)}
+    q = exact_quantiles(cells, cols, [0.25, 0.75], known_counts=counts)
     aggs = []
     for i, c in enumerate(cols):
-        v, mean, std = values[c], stats[2 * i], stats[2 * i + 1]
+        v, mean, std = F.col(c), stats[3 * i], stats[3 * i + 1]
         q1, q3 = q.values[c]
         zc = F.count_if(F.abs(v - F.lit(mean)) / F.lit(std) > z) if std else F.lit(0).cast("long")
         if q1 is None:
@@ -326,7 +329,7 @@ def outlier_counts(df: DataFrame, name: str, cols: list[str], z: float = 3.0, k:
             ic = F.count_if((v < F.lit(q1 - k * iqr)) | (v > F.lit(q3 + k * iqr)))
         aggs.append(F.struct(F.lit(c).alias("columna"), F.count(v).alias("n"), zc.alias("fuera_z"), ic.alias("fuera_iqr")))
     return (
-        df.agg(F.array(*aggs).alias("_a"))
+        cells.agg(F.array(*aggs).alias("_a"))
         .select(F.inline("_a"))
         .where(F.col("n") > 0)
         .select(F.lit(name).alias("tabla"), "columna", "n", "fuera_z", "fuera_iqr")
