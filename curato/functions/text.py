@@ -17,6 +17,8 @@ EDGE_WHITESPACE = r"(?U)^\s+|\s+$"
 # One non-letter, and one non-letter followed by the space put after it.
 NON_LETTER = r"(\P{L})"
 NON_LETTER_AND_SPACE = r"(\P{L}) "
+# A letter right after a character that is neither a letter nor a space.
+LETTER_AFTER_OTHER = r"[^\p{L} ]\p{L}"
 # C0 controls except tab, LF and CR, plus DEL and the C1 controls.
 CONTROL_CHARS = r"[\x00-\x08\x0B\x0C\x0E-\x1F\x7F-\x9F]"
 # Exam type acronyms that stay upper case.
@@ -43,13 +45,17 @@ def title_case(c: Column | str) -> Column:
 
     Unlike plain ``initcap`` this also capitalises after apostrophes, digits
     and hyphens ("villa d'arco" gives "Villa D'Arco"). ``initcap`` starts a
-    word only after a space, so a space is put after every non-letter, the
-    value is ``initcap``-ed and exactly those spaces are taken out again
-    (each non-letter is followed by its own inserted space, so the pairs are
+    word only after a space, so it already gives the right answer unless some
+    letter follows a non-letter other than a space; only such values take the
+    longer form: a space is put after every non-letter, the value is
+    ``initcap``-ed and exactly those spaces are taken out again (each
+    non-letter is followed by its own inserted space, so the pairs are
     unambiguous). Everything stays in generated code.
     """
-    spaced = F.regexp_replace(col_of(c), NON_LETTER, "$1 ")
-    return F.regexp_replace(F.initcap(spaced), NON_LETTER_AND_SPACE, "$1")
+    c = col_of(c)
+    spaced = F.regexp_replace(c, NON_LETTER, "$1 ")
+    split_runs = F.regexp_replace(F.initcap(spaced), NON_LETTER_AND_SPACE, "$1")
+    return F.when(c.rlike(LETTER_AFTER_OTHER), split_runs).otherwise(F.initcap(c))
 
 
 def normalize_category(c: Column | str) -> Column:
