@@ -40,7 +40,7 @@ def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
     if base:
         path = f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}.parquet"
         df.write.parquet(path)
-        return spark.read.parquet(path)
+        return spark.read.schema(df.schema).parquet(path)
     return df.persist(StorageLevel.MEMORY_AND_DISK)
 
 
