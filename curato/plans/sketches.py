@@ -130,15 +130,19 @@ def fit_cleaning_stats_apply_later(spark: SparkSession, data_dir: str, split: dt
     kept = dedupe_by_key(raw, PRIMARY_KEYS["consultas"], FILE_ORDER)
     visits = materialize(standardize_numbers(kept, ["costo"]).select("archivo", "fila", "id_consulta", "costo", "cargado_en"), "visit_costs")
     train = visits.where(F.col("cargado_en") < F.lit(split))
-    q = exact_quantiles(train, ["costo"], QUARTILES).values["costo"]
+    q1, median, q3 = exact_quantiles(train, ["costo"], QUARTILES).values["costo"]
+    lower = upper = None
+    if q1 is not None:
+        lower, upper = q1 - 1.5 * (q3 - q1), q3 + 1.5 * (q3 - q1)
     path = output_dir(spark, "cleaning_stats") + "/stats.parquet"
-    fitted = [("costo", q[1], q[0], q[2])]
-    spark.createDataFrame(fitted, "columna string, mediana double, q1 double, q3 double").coalesce(1).write.parquet(path)
+    fitted = [("costo", median, q1, q3, lower, upper)]
+    schema = "columna string, mediana double, q1 double, q3 double, inferior double, superior double"
+    spark.createDataFrame(fitted, schema).coalesce(1).write.parquet(path)
+    # Later loads are scored with the stored values, never refitted.
     stored = spark.read.parquet(path).first()
-    median, q1, q3 = stored.mediana, stored.q1, stored.q3
     scored = visits.where(F.col("cargado_en") >= F.lit(split))
-    filled = apply_fill_values(scored, {"costo": Fill("costo", median, 0, 0)})
-    if q1 is not None:
-        iqr = q3 - q1
-        filled = apply_iqr_fences(filled, {"costo": Fences("costo", q1, median, q3, q1 - 1.5 * iqr, q3 + 1.5 * iqr)})
+    filled = apply_fill_values(scored, {"costo": Fill("costo", stored.mediana, 0, 0)})
+    if stored.q1 is not None:
+        fences = Fences("costo", stored.q1, stored.mediana, stored.q3, stored.inferior, stored.superior)
+        filled = apply_iqr_fences(filled, {"costo": fences})
     return filled.select("archivo", "fila", "id_consulta", "costo")
