@@ -101,7 +101,7 @@ SCALE_SCHEMA = "columna string, media double, desviacion double"
 def save_scale_params(spark, params: dict[str, ScaleParams], path: str) -> None:
     """Store fitted scaling parameters as a small table, one row per column."""
     rows = [(p.column, p.mean, p.std) for p in params.values()]
-    spark.createDataFrame(rows, SCALE_SCHEMA).coalesce(1).write.mode("overwrite").parquet(path)
+    spark.createDataFrame(rows, SCALE_SCHEMA).coalesce(1).write.mode("errorifexists").parquet(path)
 
 
 def load_scale_params(spark, path: str) -> dict[str, ScaleParams]:
