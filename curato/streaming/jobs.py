@@ -19,7 +19,6 @@ from pyspark.sql.types import StructType
 from curato.functions.dates import parse_date
 from curato.functions.numbers import money_number, numeric_key
 from curato.functions.text import normalize_category
-from curato.operators.dedupe import keep_first
 from curato.sources.raw import FILE_ORDER
 from curato.streaming.arrivals import read_arrivals, run_to_end
 from curato.streaming.batchlog import BatchLog
@@ -127,22 +126,55 @@ def stream_file_audit(
     )
 
 
-def _first_arrivals(batch: DataFrame, key: str, seen: BatchLog, batch_id: int) -> DataFrame:
-    """Rows of a batch that are the first ever with their key text."""
-    firsts = keep_first(batch.where(F.col(key).isNotNull()), [key], FILE_ORDER)
-    known = seen.read(batch_id).select(F.col("_key").alias(key)).distinct()
-    return firsts.join(known, key, "left_anti")
+def _run_first_rows(
+    spark: SparkSession,
+    landing: str,
+    schema: StructType,
+    key: str,
+    work: str,
+    files_per_batch: int,
+    handle_new,
+) -> None:
+    """Keep each key's first row in file order in the streaming state store
+    and call ``handle_new(rows, batch_id)`` with the first rows of the keys
+    first seen in each batch.
+
+    The stateful aggregate emits every key it updated. A key is new in the
+    batch exactly when the file of its first row has never held a first row
+    before (files arrive in order and each belongs to one batch), so only the
+    small log of such file names is read back, never the key history.
+    """
+    first_files = BatchLog(spark, f"{work}/first_files", "archivo string")
+    stream = read_arrivals(spark, landing, schema, files_per_batch).where(F.col(key).isNotNull())
+    cols = [c for c in schema.fieldNames() if c != key]
+    state = stream.groupBy(F.col(key)).agg(F.min_by(F.struct(*[F.col(c) for c in cols]), _order()).alias("_first"))
+
+    def process(updates: DataFrame, batch_id: int) -> None:
+        known = first_files.read(batch_id).select("archivo").distinct()
+        rows = updates.select(key, *[F.col("_first").getField(c).alias(c) for c in cols])
+        new = rows.join(F.broadcast(known), "archivo", "left_anti").persist()
+        handle_new(new, batch_id)
+        first_files.write(new.select("archivo").distinct(), batch_id)
+        new.unpersist()
+
+    query = (
+        state.writeStream.outputMode("update")
+        .foreachBatch(process)
+        .option("checkpointLocation", f"{work}/checkpoint")
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise RuntimeError(str(query.exception()))
 
 
 def stream_monthly_specialty_cost(spark: SparkSession, landing: str, schema: StructType, work: str, files_per_batch: int = 1) -> DataFrame:
     """Visits and cost per year, month and specialty of the first row per visit
     key, updated as files arrive; a late visit updates its own month."""
-    keys = BatchLog(spark, f"{work}/keys", "_key string")
     deltas = BatchLog(spark, f"{work}/deltas", "anio int, mes int, especialidad string, n long, suma double, n_costo long")
 
-    def process(batch: DataFrame, batch_id: int) -> None:
-        new = _first_arrivals(batch, "id_consulta", keys, batch_id).persist()
-        keys.write(new.select(F.col("id_consulta").alias("_key")), batch_id)
+    def add_month_deltas(new: DataFrame, batch_id: int) -> None:
         visits = new.select(
             parse_date("fecha").alias("fecha"),
             F.coalesce(normalize_category("especialidad"), F.lit("Desconocido")).alias("especialidad"),
@@ -152,9 +184,8 @@ def stream_monthly_specialty_cost(spark: SparkSession, landing: str, schema: Str
             F.count(F.lit(1)).alias("n"), F.sum("costo").alias("suma"), F.count("costo").alias("n_costo")
         )
         deltas.write(delta, batch_id)
-        new.unpersist()
 
-    run_to_end(read_arrivals(spark, landing, schema, files_per_batch), process, f"{work}/checkpoint")
+    _run_first_rows(spark, landing, schema, "id_consulta", work, files_per_batch, add_month_deltas)
     total = deltas.read().groupBy("anio", "mes", "especialidad").agg(
         F.sum("n").alias("n_consultas"), F.sum("suma").alias("_suma"), F.sum("n_costo").alias("_n_costo")
     )
@@ -207,12 +238,9 @@ def incremental_visit_upsert(spark: SparkSession, landing: str, schema: StructTy
         "id_consulta string, id_paciente string, id_medico string, fecha date, especialidad string, "
         "diagnostico_principal string, diagnostico_secundario string, costo double, archivo string, fila long, cargado_en timestamp_ntz",
     )
-    keys = BatchLog(spark, f"{work}/keys", "_key string")
-    applied = BatchLog(spark, f"{work}/applied_files", "archivo string, filas long")
+    applied = BatchLog(spark, f"{work}/applied_files", "archivo string")
 
-    def process(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        new = _first_arrivals(batch, "id_consulta", keys, batch_id).persist()
+    def merge(new: DataFrame, batch_id: int) -> None:
         standard = new.withColumns(
             {
                 "fecha": parse_date("fecha"),
@@ -223,10 +251,7 @@ def incremental_visit_upsert(spark: SparkSession, landing: str, schema: StructTy
             }
         )
         target.write(standard.select(*out_cols), batch_id)
-        keys.write(new.select(F.col("id_consulta").alias("_key")), batch_id)
-        applied.write(batch.groupBy("archivo").agg(F.count(F.lit(1)).alias("filas")), batch_id)
-        new.unpersist()
-        batch.unpersist()
+        applied.write(new.select("archivo").distinct(), batch_id)
 
-    run_to_end(read_arrivals(spark, landing, schema, files_per_batch), process, f"{work}/checkpoint")
+    _run_first_rows(spark, landing, schema, "id_consulta", work, files_per_batch, merge)
     return target.read().select(*out_cols)
