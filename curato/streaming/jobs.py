@@ -80,18 +80,24 @@ def stream_file_audit(
     files_per_batch: int = 1,
 ) -> DataFrame:
     """One audit row per arriving file: rows, replayed lines, null keys, keys
-    already seen, unparseable dates and numbers, and its load time."""
+    already seen, unparseable dates and numbers, and its load time.
+
+    Two streams over the same files: one counts per file (a line history is
+    read only for a re-delivered file name); the other keeps each key's first
+    file in the state store, so keys already seen in a file are its non-null
+    keys minus the keys first seen there.
+    """
     audit = BatchLog(
         spark,
         f"{work}/audit",
         "archivo string, cargado_en timestamp_ntz, filas long, repetidas long, claves_nulas long, "
-        "claves_vistas long, fechas_invalidas long, numeros_invalidos long",
+        "con_clave long, fechas_invalidas long, numeros_invalidos long",
     )
     lines = BatchLog(spark, f"{work}/lines", "_key struct<archivo:string,fila:long>")
-    keys = BatchLog(spark, f"{work}/keys", "_key string")
     files = BatchLog(spark, f"{work}/files", "archivo string")
+    firsts = BatchLog(spark, f"{work}/firsts", "archivo string, primeras long")
 
-    def process(batch: DataFrame, batch_id: int) -> None:
+    def count_file(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         line = F.struct("archivo", "fila")
         names = batch.select("archivo").distinct()
@@ -100,29 +106,39 @@ def stream_file_audit(
         redelivered = files.read(batch_id).join(names, "archivo", "left_semi").limit(1).count() > 0
         history = lines.read(batch_id) if redelivered else lines.read(-1)
         repeated = _seen_in_batch(batch, line, history).groupBy("archivo").agg(F.sum("_seen").alias("repetidas"))
-        seen = _seen_in_batch(batch, F.col(key), keys.read(batch_id)).groupBy("archivo").agg(F.sum("_seen").alias("claves_vistas"))
         bad_dates = sum((F.count_if(F.col(c).isNotNull() & parse_date(c).isNull()) for c in date_cols), F.lit(0).cast("long"))
         bad_numbers = sum((F.count_if(F.col(c).isNotNull() & money_number(c).isNull()) for c in number_cols), F.lit(0).cast("long"))
         per_file = batch.groupBy("archivo").agg(
             F.min("cargado_en").alias("cargado_en"),
             F.count(F.lit(1)).alias("filas"),
             F.count_if(F.col(key).isNull()).alias("claves_nulas"),
+            F.count(key).alias("con_clave"),
             bad_dates.alias("fechas_invalidas"),
             bad_numbers.alias("numeros_invalidos"),
         )
-        out = per_file.join(repeated, "archivo", "left").join(seen, "archivo", "left").fillna(0, ["repetidas", "claves_vistas"])
-        audit.write(out, batch_id)
+        audit.write(per_file.join(repeated, "archivo", "left").fillna(0, ["repetidas"]), batch_id)
         lines.write(batch.select(line.alias("_key")).distinct(), batch_id)
         files.write(names, batch_id)
-        keys.write(batch.where(F.col(key).isNotNull()).select(F.col(key).alias("_key")).distinct(), batch_id)
         batch.unpersist()
 
-    run_to_end(read_arrivals(spark, landing, schema, files_per_batch), process, f"{work}/checkpoint")
-    return audit.read().select(
+    def count_firsts(new: DataFrame, batch_id: int) -> None:
+        firsts.write(new.groupBy("archivo").agg(F.count(F.lit(1)).alias("primeras")), batch_id)
+
+    run_to_end(read_arrivals(spark, landing, schema, files_per_batch), count_file, f"{work}/checkpoint")
+    _run_first_rows(spark, landing, schema, key, f"{work}/keys", files_per_batch, count_firsts, keep=["archivo"])
+    first_counts = firsts.read().groupBy("archivo").agg(F.sum("primeras").alias("primeras"))
+    out = audit.read().join(first_counts, "archivo", "left")
+    vistas = F.col("con_clave") - F.coalesce(F.col("primeras"), F.lit(0))
+    return out.select(
         F.lit(table).alias("tabla"),
         "archivo",
         "cargado_en",
-        *[F.col(c).cast("long").alias(c) for c in ["filas", "repetidas", "claves_nulas", "claves_vistas", "fechas_invalidas", "numeros_invalidos"]],
+        F.col("filas").cast("long"),
+        F.col("repetidas").cast("long"),
+        F.col("claves_nulas").cast("long"),
+        vistas.cast("long").alias("claves_vistas"),
+        F.col("fechas_invalidas").cast("long"),
+        F.col("numeros_invalidos").cast("long"),
     )
 
 
@@ -134,6 +150,7 @@ def _run_first_rows(
     work: str,
     files_per_batch: int,
     handle_new,
+    keep: list[str] | None = None,
 ) -> None:
     """Keep each key's first row in file order in the streaming state store
     and call ``handle_new(rows, batch_id)`` with the first rows of the keys
@@ -146,7 +163,7 @@ def _run_first_rows(
     """
     first_files = BatchLog(spark, f"{work}/first_files", "archivo string")
     stream = read_arrivals(spark, landing, schema, files_per_batch).where(F.col(key).isNotNull())
-    cols = [c for c in schema.fieldNames() if c != key]
+    cols = keep or [c for c in schema.fieldNames() if c != key]
     state = stream.groupBy(F.col(key)).agg(F.min_by(F.struct(*[F.col(c) for c in cols]), _order()).alias("_first"))
 
     def process(updates: DataFrame, batch_id: int) -> None:
