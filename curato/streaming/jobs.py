@@ -225,16 +225,23 @@ def stream_exam_orphans(
     visit_keys = BatchLog(spark, f"{work}/visit_keys", "_key double")
     exam_rows = BatchLog(spark, f"{work}/exam_rows", "archivo string, fila long, _key double")
     exam_lines = BatchLog(spark, f"{work}/exam_lines", "_key struct<archivo:string,fila:long>")
+    exam_files = BatchLog(spark, f"{work}/exam_files", "archivo string")
 
     def take_visits(batch: DataFrame, batch_id: int) -> None:
         visit_keys.write(batch.select(numeric_key("id_consulta").alias("_key")).where(F.col("_key").isNotNull()).distinct(), batch_id)
 
     def take_exams(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
         line = F.struct("archivo", "fila").alias("_key")
+        names = batch.select("archivo").distinct()
         fresh = batch.select(line, numeric_key("id_consulta").alias("_visit")).dropDuplicates(["_key"])
-        fresh = fresh.join(exam_lines.read(batch_id).select("_key"), "_key", "left_anti")
+        # Earlier lines matter only for a re-delivered file name.
+        if exam_files.read(batch_id).join(names, "archivo", "left_semi").limit(1).count() > 0:
+            fresh = fresh.join(exam_lines.read(batch_id).select("_key"), "_key", "left_anti")
         exam_rows.write(fresh.select("_key.archivo", "_key.fila", F.col("_visit").alias("_key")), batch_id)
         exam_lines.write(fresh.select("_key"), batch_id)
+        exam_files.write(names, batch_id)
+        batch.unpersist()
 
     run_to_end(read_arrivals(spark, visit_landing, visit_schema, files_per_batch), take_visits, f"{work}/visit_checkpoint")
     run_to_end(read_arrivals(spark, exam_landing, exam_schema, files_per_batch), take_exams, f"{work}/exam_checkpoint")
