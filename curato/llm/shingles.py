@@ -1,6 +1,6 @@
 """Word shingles as sets of 64-bit hashes.
 
-Words are runs of characters other than ASCII white space, with A-Z lower-cased.
+Words are runs of characters other than ASCII white space.
 """
 
 from __future__ import annotations
@@ -40,14 +40,18 @@ def chain(columns: list[np.ndarray]) -> np.ndarray:
     return out
 
 
+def windows(words: list[bytes], size: int) -> np.ndarray:
+    """Hash of every run of ``size`` words; fewer words are one run."""
+    if not words:
+        return np.empty(0, np.uint64)
+    hashes = np.fromiter(map(_hashes.__getitem__, words), np.uint64, len(words))
+    size = min(size, len(words))
+    return chain([hashes[i : len(hashes) - size + 1 + i] for i in range(size)])
+
+
 def shingle_set(text: str | None, words_each: int) -> np.ndarray:
     """Distinct shingles of a text, sorted.
 
     A text with fewer words than a shingle has is one shingle; without words the set is empty.
     """
-    words = (text or "").encode().lower().split()
-    if not words:
-        return np.empty(0, np.uint64)
-    hashes = np.fromiter(map(_hashes.__getitem__, words), np.uint64, len(words))
-    size = min(words_each, len(words))
-    return np.unique(chain([hashes[i : len(hashes) - size + 1 + i] for i in range(size)]))
+    return np.unique(windows((text or "").encode().lower().split(), words_each))
