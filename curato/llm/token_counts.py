@@ -31,21 +31,20 @@ class CountedText:
     def __init__(self, text: str, own: BytePairCodec):
         self.own, self.encoded_chars = own, 0
         self.segments: list[str] = []
-        self._build([*self._cut(text)])
+        self._build([*self._cut(text, len(text))])
 
-    def _cut(self, text: str, start: int = 0) -> Iterator[tuple[str, int]]:
-        """Segments of a text from a piece's start on, each with its tokens."""
-        begin, tokens, end = start, 0, start
-        for piece in PIECES.finditer(text, start):
+    def _cut(self, text: str, stop: int) -> Iterator[tuple[str, int]]:
+        """Segments of a text up to a piece's end, each with its tokens."""
+        begin, tokens, end = 0, 0, 0
+        for piece in PIECES.finditer(text):
+            if end == stop:
+                break
             end = piece.end()
             tokens += len(self.own.pieces[piece[0]])
-            if end - begin >= SEGMENT_CHARS:
+            if end - begin >= SEGMENT_CHARS or end == stop:
                 self.encoded_chars += end - begin
                 yield text[begin:end], tokens
                 begin, tokens = end, 0
-        if end > begin:
-            self.encoded_chars += end - begin
-            yield text[begin:end], tokens
 
     def _build(self, segments: list[tuple[str, int]]) -> None:
         self.segments = [text for text, _ in segments]
@@ -78,7 +77,7 @@ class CountedText:
         start = min(max(start, 0), self.n_chars)
         stop = min(start + max(removed, 0), self.n_chars)
         if not self.segments:
-            return self._build([*self._cut(added)])
+            return self._build([*self._cut(added, len(added))])
         first, before = self._find(min(start, self.n_chars - 1))
         reach = before - CONTEXT
         while first and before > reach:
@@ -95,7 +94,7 @@ class CountedText:
             if not ahead or len(text) in {piece.end() for piece in PIECES.finditer(text + ahead)}:
                 break
             text, last = text + ahead, beyond
-        self._replace(first, last, [*self._cut(text)])
+        self._replace(first, last, [*self._cut(text + ahead, len(text))])
 
     def _replace(self, first: int, last: int, new: list[tuple[str, int]]) -> None:
         if len(new) != last - first:
