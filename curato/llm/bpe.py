@@ -13,9 +13,9 @@ from __future__ import annotations
 
 import json
 import re
+from array import array
 from collections.abc import Callable, Iterator
 from functools import lru_cache
-from itertools import chain
 
 import ahocorasick
 import numpy as np
@@ -30,7 +30,7 @@ from curato.llm.batches import small_batches
 PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 #: Before a space with a character other than white space after it, that pattern always cuts.
 SPACE = re.compile(r" (?=\S)")
-MAX_CACHED = 300_000
+MAX_CACHED = 500_000
 
 
 def byte_letters() -> dict[str, int]:
@@ -84,7 +84,7 @@ class BytePairCodec:
         self.matcher.make_automaton()
         self.special_pattern = regex.compile("(" + "|".join(map(regex.escape, sorted(self.special, key=len, reverse=True))) + ")") if self.special else None
         self.pairs = Memo(lambda pair: self.compatible(*pair))
-        self.pieces = Memo(self.encode_piece)
+        self.pieces = Memo(lambda piece: array("I", self.encode_piece(piece)).tobytes())
         self.after_space = Memo(lambda part: self.encode_part(" " + part))
 
     def compatible(self, left: int, right: int) -> bool:
@@ -140,11 +140,11 @@ class BytePairCodec:
     def encode_plain(self, text: str) -> np.ndarray:
         """Token ids of a text without special tokens."""
         first, *others = SPACE.split(text)
-        return np.fromiter(chain(self.encode_part(first), chain.from_iterable(map(self.after_space.__getitem__, others))), np.uint32)
+        return np.frombuffer(self.encode_part(first) + b"".join(map(self.after_space.__getitem__, others)), np.uint32)
 
-    def encode_part(self, part: str) -> tuple[int, ...]:
-        """Token ids of a stretch of text between two cuts."""
-        return tuple(chain.from_iterable(map(self.pieces.__getitem__, PIECES.findall(part))))
+    def encode_part(self, part: str) -> bytes:
+        """Token ids, as 32-bit integers, of a stretch of text between two cuts."""
+        return b"".join(map(self.pieces.__getitem__, PIECES.findall(part)))
 
     def decode(self, ids: np.ndarray) -> str:
         """Text of token ids; bytes that aren't UTF-8 become replacement characters."""

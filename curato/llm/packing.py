@@ -11,6 +11,7 @@ fills its last sequences one after another.
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
@@ -27,27 +28,35 @@ from curato.llm.batches import small_batches
 CLASSES = (1, 2, 3, 4, 5, 6, 8, 10, 12, 16, 24, 32, 64, 128, 256)
 #: Tokens of padding that one cut less is worth.
 CUT_COST = 16
-MAX_CACHED_WORDS = 300_000
+MAX_CACHED_WORDS = 700_000
 SCHEMA = "id {id}, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 
 
 class WordTokenizer:
-    """Token ids by word for vocabularies that drop white space, so that words can be encoded apart and remembered."""
+    """Token ids by word for vocabularies that drop white space and case, so that words can be encoded apart and remembered."""
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.known: dict[bytes, tuple[int, ...]] = {}
+        self.known: dict[bytes, bytes] = {}
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
-        words = [text.encode().split() for text in texts]
+        """Token ids of each text."""
+        # special tokens are written "<|...|>" in lower case, so capitals count in texts with that mark
+        words = [(data if b"<|" in data else data.lower()).split() for data in map(str.encode, texts)]
         if len(self.known) > MAX_CACHED_WORDS:
             self.known.clear()
-        new = [word for word in set(chain.from_iterable(words)) if word not in self.known]
-        found = self.tokenizer.encode_batch_fast([word.decode() for word in new], add_special_tokens=False)
-        self.known.update(zip(new, (tuple(x.ids) for x in found), strict=True))
-        return [np.fromiter(chain.from_iterable(map(self.known.__getitem__, own)), np.uint32) for own in words]
+        new = set(chain.from_iterable(words)).difference(self.known)
+        # a comma or full stop after a letter is always a token of its own
+        ending = [word for word in new if word[-1:] in b",." and word[-2:-1].isalpha()]
+        self._learn(new.difference(ending).union([word[:-1] for word in ending], [b",", b"."]).difference(self.known))
+        self.known.update([(word, self.known[word[:-1]] + self.known[word[-1:]]) for word in ending])
+        return [np.frombuffer(b"".join(map(self.known.__getitem__, own)), np.uint32) for own in words]
+
+    def _learn(self, words: set[bytes]) -> None:
+        found = self.tokenizer.encode_batch_fast([word.decode() for word in words], add_special_tokens=False)
+        self.known.update([(word, array("I", x.ids).tobytes()) for word, x in zip(words, found, strict=True)])
 
 
 @lru_cache(maxsize=2)

@@ -40,7 +40,7 @@ class CountedText:
             if end == stop:
                 break
             end = piece.end()
-            tokens += len(self.own.pieces[piece[0]])
+            tokens += len(self.own.pieces[piece[0]]) // 4
             if end - begin >= SEGMENT_CHARS or end == stop:
                 self.encoded_chars += end - begin
                 yield text[begin:end], tokens
