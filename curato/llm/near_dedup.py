@@ -5,19 +5,22 @@
    reaches it. Later rounds only fill bins still empty, and the last rounds
    give every bin a value, so short texts have full sketches too.
 2. Documents with equal shingle sets are one class from here on.
-3. Classes that agree in a whole band of their sketch share a bucket. Each
-   member is compared, on full sets, with the bucket's pivot: the member that
-   sits in the largest buckets, which is the one closest to all others. So a
-   bucket of n members costs n comparisons, not n squared.
+3. Classes that agree in a whole band of their sketch share a bucket, whose
+   pivot is the member that sits in the largest buckets: the one closest to all
+   others. Each class is compared, on full sets, with the best pivot it meets, so
+   a group of n members costs n comparisons, not n squared.
 4. What the pivots leave apart is settled exactly. Shingles that only one class
    holds bound what the class can share with any other; the few pairs of a
-   bucket that could still be similar under these bounds are compared too.
+   bucket that could still be similar under these bounds, and whose sketches
+   don't rule it out, are compared too.
 5. Connected components of the confirmed links are the groups.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +35,7 @@ from curato.sources.storage import materialize
 BANDS = 36
 BAND_WIDTH = 7
 COORDINATES = BANDS * BAND_WIDTH
+MARK_WORDS = -(-COORDINATES // 64)
 _EMPTY = np.uint64(2**64 - 1)
 _SEEDS = mix(np.arange(1, 2 * COORDINATES + 1, dtype=np.uint64))
 
@@ -51,21 +55,40 @@ def sketch(elements: np.ndarray) -> np.ndarray:
     return out
 
 
-def _bands(elements: np.ndarray) -> np.ndarray:
-    grid = sketch(elements).reshape(BANDS, BAND_WIDTH)
-    return chain([np.arange(BANDS, dtype=np.uint64), *grid.T]).view(np.int64)
+def _bands(coordinates: np.ndarray) -> np.ndarray:
+    return chain([np.arange(BANDS, dtype=np.uint64), *coordinates.reshape(BANDS, BAND_WIDTH).T]).view(np.int64)
+
+
+def _marks(coordinates: np.ndarray) -> np.ndarray:
+    """The four lowest bits of every coordinate: ``MARK_WORDS`` words for the first bit, then for the others."""
+    bits = np.zeros((4, 64 * MARK_WORDS), np.uint8)
+    for i in range(4):
+        bits[i, :COORDINATES] = (coordinates >> np.uint64(i)).astype(np.uint8) & 1
+    return np.packbits(bits).view(np.int64)
+
+
+def _look_alike(percent: int) -> Column:
+    """Whether the marks differ in no more coordinates than those of similar sets do, four standard deviations allowed."""
+    differ = []
+    for word in range(MARK_WORDS):
+        bits = [F.col("marks_a")[i * MARK_WORDS + word].bitwiseXOR(F.col("marks_b")[i * MARK_WORDS + word]) for i in range(4)]
+        differ.append(F.bit_count(reduce(Column.bitwiseOR, bits)))
+    chance = (1 - percent / 100) * 15 / 16
+    return reduce(Column.__add__, differ) <= math.ceil(COORDINATES * chance + 4 * math.sqrt(COORDINATES * chance * (1 - chance)))
 
 
 def _sketches(batches: Iterator[pa.RecordBatch], words_each: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        sizes, keys, bands = [], [], []
+        sizes, keys, bands, marks = [], [], [], []
         for name, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
             elements = shingle_set(text.as_py(), words_each)
             linked = name is not None and len(elements) > 0
             sizes.append(len(elements))
             keys.append(xxhash.xxh3_128_digest(elements.tobytes()) if linked else None)
-            bands.append(_bands(elements) if linked else None)
-        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes, pa.int64()), pa.array(keys, pa.binary()), pa.array(bands, pa.list_(pa.int64()))], ["id", "n_shingles", "set_key", "bands"])
+            coordinates = sketch(elements) if linked else None
+            bands.append(_bands(coordinates) if linked else None)
+            marks.append(_marks(coordinates) if linked else None)
+        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes, pa.int64()), pa.array(keys, pa.binary()), pa.array(bands, pa.list_(pa.int64())), pa.array(marks, pa.list_(pa.int64()))], ["id", "n_shingles", "set_key", "bands", "marks"])
 
 
 def _sets(batches: Iterator[pa.RecordBatch], words_each: int) -> Iterator[pa.RecordBatch]:
@@ -87,13 +110,14 @@ def _confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 
 def _pivot_pairs(members: DataFrame) -> DataFrame:
-    """Each member of a bucket with the bucket's pivot."""
+    """Each class with the farthest-reaching pivot of its buckets."""
     reach = members.groupBy("node").agg(F.sum("n_members").alias("reach"))
-    pivots = members.join(reach, "node").groupBy("bucket").agg(F.max(F.struct("reach", "node"))["node"].alias("b"))
-    return members.select("bucket", F.col("node").alias("a")).join(pivots, "bucket").where("a <> b").select("a", "b").distinct()
+    pivots = members.join(reach, "node").groupBy("bucket").agg(F.max(F.struct("reach", "node")).alias("pivot"))
+    met = members.select("bucket", F.col("node").alias("a")).join(pivots, "bucket").where(F.col("a") != F.col("pivot.node"))
+    return met.groupBy("a").agg(F.max("pivot")["node"].alias("b"))
 
 
-def _open_pairs(members: DataFrame, sets: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+def _open_pairs(members: DataFrame, classes: DataFrame, sets: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
     """Pairs of one bucket, in different groups so far, that no bound rules out.
 
     Two sets share at most what each of them doesn't hold alone. For a given
@@ -109,12 +133,14 @@ def _open_pairs(members: DataFrame, sets: DataFrame, groups: DataFrame, percent:
     # shared >= percent * (size_a + size_b) / (100 + percent), so size_b <= most
     most = F.floor((100 + percent) * (F.col("size") - F.coalesce("alone", F.lit(0))) / percent) - F.col("size")
     bounds = sizes.join(alone, "node", "left").select("node", "size", most.alias("most")).where(100 * F.col("most") >= percent * F.col("size"))
+    bounds = bounds.join(classes.select("node", "bands", "marks"), "node")
     rows = materialize(placed.join(bounds, "node"), "open")
     least = rows.groupBy("bucket").agg(F.min("size").alias("least"), F.max("most").alias("reach"))
     rows = rows.join(least, "bucket").where("most >= least and size <= reach").drop("least", "reach")
-    a, b = (rows.select("bucket", *[F.col(c).alias(f"{c}_{side}") for c in ("node", "group", "size", "most")]) for side in "ab")
-    fits = "node_a < node_b and group_a <> group_b and size_b <= most_a and size_a <= most_b"
-    return a.join(b, "bucket").where(fits).select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct()
+    a, b = (rows.select("bucket", *[F.col(c).alias(f"{c}_{side}") for c in ("node", "group", "size", "most", "bands", "marks")]) for side in "ab")
+    fits = F.expr("node_a < node_b and group_a <> group_b and size_b <= most_a and size_a <= most_b")
+    once = F.array_min(F.array_intersect("bands_a", "bands_b")) == F.col("bucket")  # not again in the pair's other buckets
+    return a.join(b, "bucket").where(fits & _look_alike(percent) & once).select(F.col("node_a").alias("a"), F.col("node_b").alias("b"))
 
 
 def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", words_each: int = 5, percent: int = 80) -> DataFrame:
@@ -127,8 +153,8 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     columns are ignored, whatever their names.
     """
     texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
-    sketches = materialize(texts.mapInArrow(lambda rows: _sketches(rows, words_each), "id long, n_shingles long, set_key binary, bands array<long>"), "sketches")
-    classes = sketches.where("set_key is not null").groupBy("set_key").agg(F.min("id").alias("node"), F.min_by("bands", "id").alias("bands"))
+    sketches = materialize(texts.mapInArrow(lambda rows: _sketches(rows, words_each), "id long, n_shingles long, set_key binary, bands array<long>, marks array<long>"), "sketches")
+    classes = sketches.where("set_key is not null").groupBy("set_key").agg(F.min("id").alias("node"), F.min_by("bands", "id").alias("bands"), F.min_by("marks", "id").alias("marks"))
     classes = materialize(classes, "classes")
 
     buckets = classes.select("node", F.explode("bands").alias("bucket"))
@@ -139,7 +165,7 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     sets = materialize(found.dropDuplicates(["node"]), "sets")
 
     links = materialize(_confirm(_pivot_pairs(members), sets, percent), "links")
-    open_pairs = _open_pairs(members, sets, connected_components(links), percent)
+    open_pairs = _open_pairs(members, classes, sets, connected_components(links), percent)
     groups = connected_components(links.union(_confirm(open_pairs, sets, percent)))
 
     named = classes.select("set_key", "node").join(groups, "node", "left").select("set_key", F.coalesce("component", "node").alias("component"))
