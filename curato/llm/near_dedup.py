@@ -35,6 +35,7 @@ from curato.sources.storage import materialize
 BANDS = 36
 BAND_WIDTH = 7
 COORDINATES = BANDS * BAND_WIDTH
+FILTER_BUCKETS = 2**18
 MARK_WORDS = -(-COORDINATES // 64)
 _EMPTY = np.uint64(2**64 - 1)
 _SEEDS = mix(np.arange(1, 2 * COORDINATES + 1, dtype=np.uint64))
@@ -143,6 +144,28 @@ def _open_pairs(members: DataFrame, classes: DataFrame, sets: DataFrame, groups:
     return a.join(b, "bucket").where(fits & _look_alike(percent) & once).select(F.col("node_a").alias("a"), F.col("node_b").alias("b"))
 
 
+def _bucket(name: str) -> Column:
+    return F.pmod(F.xxhash64(F.col(name).cast("long")), F.lit(FILTER_BUCKETS)).alias("filter_bucket")
+
+
+def _possibly(docs: DataFrame, ids: DataFrame, id_column: str, how: str) -> DataFrame:
+    """Rows whose id may be among ``ids`` (left_semi) or surely isn't (left_anti), told without a shuffle.
+
+    What is broadcast is at most ``FILTER_BUCKETS`` numbers, however many ids there are.
+    """
+    buckets = F.broadcast(ids.select(_bucket("id")).distinct())
+    return docs.join(buckets, _bucket(id_column) == buckets["filter_bucket"], how)
+
+
+def drop_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", words_each: int = 5, percent: int = 80) -> DataFrame:
+    """The documents that ``near_duplicates`` keeps, with all their columns. Only possible copies are shuffled to be told apart."""
+    copies = near_duplicates(docs, id_column, text_column, words_each, percent).where(~F.col("kept"))
+    copies = materialize(copies.select(F.col(id_column).alias("id")).distinct(), "copies")
+    surely = _possibly(docs, copies, id_column, "left_anti")
+    maybe = _possibly(docs, copies, id_column, "left_semi")
+    return surely.union(maybe.join(copies, F.col(id_column).cast("long") == copies["id"], "left_anti"))
+
+
 def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", words_each: int = 5, percent: int = 80) -> DataFrame:
     """Group documents whose shingle sets have at least ``percent`` per cent in common.
 
@@ -160,8 +183,8 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     buckets = classes.select("node", F.explode("bands").alias("bucket"))
     shared = buckets.groupBy("bucket").agg(F.count("*").alias("n_members")).where("n_members > 1")
     members = materialize(buckets.join(shared, "bucket"), "members")
-    candidates = members.select(F.col("node").alias("id")).distinct()
-    found = texts.join(candidates, "id", "left_semi").mapInArrow(lambda rows: _sets(rows, words_each), "node long, shingles array<long>")
+    candidates = materialize(members.select(F.col("node").alias("id")).distinct(), "candidates")
+    found = _possibly(texts, candidates, "id", "left_semi").join(candidates, "id", "left_semi").mapInArrow(lambda rows: _sets(rows, words_each), "node long, shingles array<long>")
     sets = materialize(found.dropDuplicates(["node"]), "sets")
 
     links = materialize(_confirm(_pivot_pairs(members), sets, percent), "links")

@@ -28,7 +28,7 @@ from curato.llm.batches import small_batches
 CLASSES = (1, 2, 3, 4, 5, 6, 8, 10, 12, 16, 24, 32, 64, 128, 256)
 #: Tokens of padding that one cut less is worth.
 CUT_COST = 16
-MAX_CACHED_WORDS = 2_000_000
+MAX_CACHED_WORDS = 1_000_000
 SCHEMA = "id {id}, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 
 

@@ -69,27 +69,47 @@ def host_shares(measured: DataFrame) -> DataFrame:
     return hosts.select("host", ((F.col("failed") + mean * weight) / (F.col("n") + weight)).alias("host_share"))
 
 
-def judge_documents(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", host_column: str = "source") -> DataFrame:
-    """One row per input row: the id, the measures, ``base_failed``, ``host_share`` and ``kept``.
-
-    A null text has no words and fails. A null host gets the normal limits.
-    Rows with null or repeated ids are judged like any other. Further columns
-    are ignored, whatever their names.
-    """
-    texts = docs.select(F.col(id_column).alias("id"), F.col(host_column).alias("host"), F.col(text_column).alias("text"))
-    schema = f"id {dict(texts.dtypes)['id']}, host {dict(texts.dtypes)['host']}, " + ", ".join(f"{c} long" for c in COUNTS)
+def _with_measures(texts: DataFrame) -> DataFrame:
+    """Measures of the texts (id, host, text), and which limits they break."""
+    schema = f"id {texts.schema['id'].dataType.simpleString()}, host {dict(texts.dtypes)['host']}, " + ", ".join(f"{c} long" for c in COUNTS)
     symbols = F.col("n_symbols") / F.greatest("n_words", F.lit(1))
     dup_lines = F.col("n_dup_lines") / F.greatest("n_lines", F.lit(1))
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
-    measured = texts.mapInArrow(_measured, schema).withColumns(
+    return texts.mapInArrow(_measured, schema).withColumns(
         {
             "base_failed": failed,
             "beyond_strict": (symbols > STRICT_SYMBOLS) | (dup_lines > STRICT_DUP_LINES),
             "beyond_normal": (symbols > MAX_SYMBOLS) | (dup_lines > MAX_DUP_LINES),
         }
     )
-    measured = materialize(measured, "measured")
-    judged = measured.join(host_shares(measured), "host", "left")
+
+
+def judge_documents(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", host_column: str = "source") -> DataFrame:
+    """One row per input row: the id, the measures, ``base_failed``, ``host_share`` and ``kept``.
+
+    A null text has no words and fails. A null host gets the normal limits.
+    Rows with null or repeated ids are judged like any other. Further columns
+    are ignored, whatever their names.
+    """
+    texts = docs.select(F.col(id_column).alias("id"), F.col(host_column).alias("host"), F.col(text_column).alias("text"))
+    measured = materialize(_with_measures(texts), "measured")
+    return _verdicts(measured, host_shares(measured), id_column)
+
+
+def _verdicts(measured: DataFrame, shares: DataFrame, id_column: str) -> DataFrame:
+    judged = measured.join(shares, "host", "left")
     strict = F.coalesce(F.col("host_share") > STRICT_HOST_SHARE, F.lit(False))
     kept = ~F.col("base_failed") & ~F.when(strict, F.col("beyond_strict")).otherwise(F.col("beyond_normal"))
     return judged.select(F.col("id").alias(id_column), *COUNTS, "base_failed", "host_share", kept.alias("kept"))
+
+
+def keep_good_documents(docs: DataFrame, text_column: str = "text", host_column: str = "source") -> DataFrame:
+    """The documents that ``judge_documents`` keeps, with all their columns.
+
+    Texts are measured twice, once for the hosts and once for the verdicts,
+    rather than shuffled to meet their verdicts.
+    """
+    host, text = F.col(host_column).alias("host"), F.col(text_column).alias("text")
+    shares = host_shares(materialize(_with_measures(docs.select(F.lit(0).alias("id"), host, text)), "measured"))
+    whole = docs.select(F.struct(*docs.columns).alias("id"), host, text)
+    return _verdicts(_with_measures(whole), shares, "row").where("kept").select("row.*")
