@@ -20,7 +20,7 @@ from curato.functions.dates import DEFAULT_AS_OF, DMY_SHAPE, ISO_SHAPE, age_year
 from curato.functions.numbers import first_number, plain_number, plain_or_first_number, round_half_even
 from curato.functions.text import is_blank, normalize_category, strip
 from curato.operators.quantiles import exact_quantiles
-from curato.sources.raw import FILE_ORDER, data_columns
+from curato.sources.raw import FILE_ORDER, data_columns, quoted
 from curato.sources.storage import materialize
 
 # Characters that are not letters, digits, underscore, whitespace or - . / , + ( ).
@@ -72,8 +72,9 @@ def table_profile(df: DataFrame, name: str, cols: list[str] | None = None) -> Da
     """Rows, data columns, null cells, duplicate rows (beyond the first copy,
     nulls equal) and their percentages, in one grouped aggregate."""
     cols = cols if cols is not None else data_columns(df)
-    row_nulls = sum((F.col(c).isNull().cast("long") for c in cols), F.lit(0).cast("long"))
-    groups = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_k"))
+    names = [quoted(c) for c in cols]
+    row_nulls = sum((F.col(c).isNull().cast("long") for c in names), F.lit(0).cast("long"))
+    groups = df.groupBy(*names).agg(F.count(F.lit(1)).alias("_k"))
     got = groups.agg(
         F.coalesce(F.sum("_k"), F.lit(0)).cast("long").alias("filas"),
         F.coalesce(F.sum(F.col("_k") * row_nulls), F.lit(0)).cast("long").alias("nulos_totales"),

@@ -44,7 +44,7 @@ from curato.operators.standardize import (
     standardize_numbers,
     trim_columns,
 )
-from curato.sources.raw import FILE_ORDER, read_raw_tables
+from curato.sources.raw import FILE_ORDER, read_raw_tables, quoted
 from curato.sources.storage import materialize
 
 PRIMARY_KEYS = {
@@ -309,9 +309,10 @@ class HospitalRun:
 
     @cached_property
     def integrated(self) -> DataFrame:
-        return integrate_tables(
+        joined = integrate_tables(
             self.patients.table, self.visits.table, self.exams.table, self.prescriptions.table, self.patients.rows
         )
+        return materialize(joined, "dataset_integrado")
 
     @cached_property
     def derived(self) -> DataFrame:
@@ -328,4 +329,4 @@ class HospitalRun:
         out = feat.apply_one_hot(out, feat.fit_one_hot(d))
         # One per-patient row per patient at most: bounded by the visit count.
         with_metrics = feat.entity_metrics(out, right_rows=self.visits.rows)
-        return materialize(with_metrics.select(*out.columns, "gasto_total_paciente", "n_consultas_paciente", "costo_promedio_consulta"))
+        return materialize(with_metrics.select(*map(quoted, out.columns), "gasto_total_paciente", "n_consultas_paciente", "costo_promedio_consulta"))

@@ -129,7 +129,8 @@ def fit_cleaning_stats_apply_later(spark: SparkSession, data_dir: str, split: dt
     raw = read_raw(spark, data_dir, "consultas")
     kept = dedupe_by_key(raw, PRIMARY_KEYS["consultas"], FILE_ORDER)
     visits = materialize(standardize_numbers(kept, ["costo"]).select("archivo", "fila", "id_consulta", "costo", "cargado_en"), "visit_costs")
-    train = visits.where(F.col("cargado_en") < F.lit(split))
+    boundary = F.lit(split.isoformat(" ")).cast("timestamp_ntz")  # load times have no zone
+    train = visits.where(F.col("cargado_en") < boundary)
     q1, median, q3 = exact_quantiles(train, ["costo"], QUARTILES).values["costo"]
     lower = upper = None
     if q1 is not None:
@@ -140,7 +141,7 @@ def fit_cleaning_stats_apply_later(spark: SparkSession, data_dir: str, split: dt
     spark.createDataFrame(fitted, schema).coalesce(1).write.parquet(path)
     # Later loads are scored with the stored values, never refitted.
     stored = spark.read.parquet(path).first()
-    scored = visits.where(F.col("cargado_en") >= F.lit(split))
+    scored = visits.where(F.col("cargado_en") >= boundary)
     filled = apply_fill_values(scored, {"costo": Fill("costo", stored.mediana, 0, 0)})
     if stored.q1 is not None:
         fences = Fences("costo", stored.q1, stored.mediana, stored.q3, stored.inferior, stored.superior)

@@ -18,6 +18,11 @@ FILE_ORDER = ["cargado_en", "archivo", "fila"]
 RAW_TABLES = ["pacientes", "consultas", "examenes", "medicamentos"]
 
 
+def quoted(name: str) -> str:
+    """A column name as an expression, whatever characters it has."""
+    return f"`{name.replace('`', '``')}`"
+
+
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 

@@ -41,7 +41,9 @@ def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
         path = f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}.parquet"
         df.write.parquet(path)
         return spark.read.schema(df.schema).parquet(path)
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
+    held = df.persist(StorageLevel.MEMORY_AND_DISK)
+    held.count()  # computes it now, so that counts observed on the way are there
+    return held
 
 
 def output_dir(spark: SparkSession, name: str) -> str:

@@ -12,9 +12,11 @@ Within a batch, "earlier" means file order (``cargado_en``, ``archivo``,
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StringType, StructType
 
 from curato.functions.dates import parse_date
 from curato.functions.numbers import money_number, numeric_key
@@ -95,7 +97,6 @@ def stream_file_audit(
     )
     lines = BatchLog(spark, f"{work}/lines", "_key struct<archivo:string,fila:long>")
     files = BatchLog(spark, f"{work}/files", "archivo string")
-    firsts = BatchLog(spark, f"{work}/firsts", "archivo string, primeras long")
 
     def count_file(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
@@ -121,13 +122,13 @@ def stream_file_audit(
         files.write(names, batch_id)
         batch.unpersist()
 
-    def count_firsts(new: DataFrame, batch_id: int) -> None:
-        firsts.write(new.groupBy("archivo").agg(F.count(F.lit(1)).alias("primeras")), batch_id)
-
     run_to_end(read_arrivals(spark, landing, schema, files_per_batch), count_file, f"{work}/checkpoint")
-    _run_first_rows(spark, landing, schema, key, f"{work}/keys", files_per_batch, count_firsts, keep=["archivo"])
-    first_counts = firsts.read().groupBy("archivo").agg(F.sum("primeras").alias("primeras"))
-    out = audit.read().join(first_counts, "archivo", "left")
+    first, _ = _first_rows(spark, landing, schema, key, f"{work}/keys", files_per_batch, ["archivo"])
+    first_counts = first.groupBy("archivo").agg(F.count(F.lit(1)).alias("primeras"))
+    counts = ["filas", "repetidas", "claves_nulas", "con_clave", "fechas_invalidas", "numeros_invalidos"]
+    # An export may arrive in several parts.
+    per_file = audit.read().groupBy("archivo").agg(F.min("cargado_en").alias("cargado_en"), *[F.sum(c).alias(c) for c in counts])
+    out = per_file.join(first_counts, "archivo", "left")
     vistas = F.col("con_clave") - F.coalesce(F.col("primeras"), F.lit(0))
     return out.select(
         F.lit(table).alias("tabla"),
@@ -142,41 +143,33 @@ def stream_file_audit(
     )
 
 
-def _run_first_rows(
+def _first_rows(
     spark: SparkSession,
     landing: str,
     schema: StructType,
     key: str,
     work: str,
     files_per_batch: int,
-    handle_new,
     keep: list[str] | None = None,
-) -> None:
-    """Keep each key's first row in file order in the streaming state store
-    and call ``handle_new(rows, batch_id)`` with the first rows of the keys
-    first seen in each batch.
+) -> tuple[DataFrame, DataFrame]:
+    """Each key's first row in file order, and the names of all files that held a key.
 
-    The stateful aggregate emits every key it updated. A key is new in the
-    batch exactly when the file of its first row has never held a first row
-    before (files arrive in order and each belongs to one batch), so only the
-    small log of such file names is read back, never the key history.
+    The streaming state store keeps the first row per key. Every batch logs the
+    keys it touched with their state after it, and the latest state per key
+    counts. So it doesn't matter how an export is cut into files, in which
+    batches they arrive, or whether some arrive twice.
     """
-    first_files = BatchLog(spark, f"{work}/first_files", "archivo string")
-    stream = read_arrivals(spark, landing, schema, files_per_batch).where(F.col(key).isNotNull())
     cols = keep or [c for c in schema.fieldNames() if c != key]
-    state = stream.groupBy(F.col(key)).agg(F.min_by(F.struct(*[F.col(c) for c in cols]), _order()).alias("_first"))
-
-    def process(updates: DataFrame, batch_id: int) -> None:
-        known = first_files.read(batch_id).select("archivo").distinct()
-        rows = updates.select(key, *[F.col("_first").getField(c).alias(c) for c in cols])
-        new = rows.join(F.broadcast(known), "archivo", "left_anti").persist()
-        handle_new(new, batch_id)
-        first_files.write(new.select("archivo").distinct(), batch_id)
-        new.unpersist()
-
+    logged = StructType([schema[key], *[schema[c] for c in cols]]).add("_files", ArrayType(StringType()))
+    log = BatchLog(spark, f"{work}/first_rows", logged)
+    stream = read_arrivals(spark, landing, schema, files_per_batch).where(F.col(key).isNotNull())
+    state = stream.groupBy(F.col(key)).agg(
+        F.min_by(F.struct(*[F.col(c) for c in cols]), _order()).alias("_first"), F.collect_set("archivo").alias("_files")
+    )
+    updates = state.select(key, *[F.col("_first").getField(c).alias(c) for c in cols], "_files")
     query = (
-        state.writeStream.outputMode("update")
-        .foreachBatch(process)
+        updates.writeStream.outputMode("update")
+        .foreachBatch(lambda df, batch_id: log.write(df, batch_id))
         .option("checkpointLocation", f"{work}/checkpoint")
         .trigger(availableNow=True)
         .start()
@@ -184,27 +177,23 @@ def _run_first_rows(
     query.awaitTermination()
     if query.exception() is not None:
         raise RuntimeError(str(query.exception()))
+    rows = log.read()
+    latest = rows.groupBy(key).agg(F.max_by(F.struct(*cols), "batch_id").alias("_row"))
+    files = rows.select(F.explode("_files").alias("archivo")).distinct()
+    return latest.select(key, "_row.*"), files
 
 
 def stream_monthly_specialty_cost(spark: SparkSession, landing: str, schema: StructType, work: str, files_per_batch: int = 1) -> DataFrame:
     """Visits and cost per year, month and specialty of the first row per visit
     key, updated as files arrive; a late visit updates its own month."""
-    deltas = BatchLog(spark, f"{work}/deltas", "anio int, mes int, especialidad string, n long, suma double, n_costo long")
-
-    def add_month_deltas(new: DataFrame, batch_id: int) -> None:
-        visits = new.select(
-            parse_date("fecha").alias("fecha"),
-            F.coalesce(normalize_category("especialidad"), F.lit("Desconocido")).alias("especialidad"),
-            money_number("costo").alias("costo"),
-        ).where(F.col("fecha").isNotNull())
-        delta = visits.groupBy(F.year("fecha").alias("anio"), F.month("fecha").alias("mes"), "especialidad").agg(
-            F.count(F.lit(1)).alias("n"), F.sum("costo").alias("suma"), F.count("costo").alias("n_costo")
-        )
-        deltas.write(delta, batch_id)
-
-    _run_first_rows(spark, landing, schema, "id_consulta", work, files_per_batch, add_month_deltas)
-    total = deltas.read().groupBy("anio", "mes", "especialidad").agg(
-        F.sum("n").alias("n_consultas"), F.sum("suma").alias("_suma"), F.sum("n_costo").alias("_n_costo")
+    first, _ = _first_rows(spark, landing, schema, "id_consulta", work, files_per_batch, ["fecha", "especialidad", "costo"])
+    visits = first.select(
+        parse_date("fecha").alias("fecha"),
+        F.coalesce(normalize_category("especialidad"), F.lit("Desconocido")).alias("especialidad"),
+        money_number("costo").alias("costo"),
+    ).where(F.col("fecha").isNotNull())
+    total = visits.groupBy(F.year("fecha").alias("anio"), F.month("fecha").alias("mes"), "especialidad").agg(
+        F.count(F.lit(1)).alias("n_consultas"), F.sum("costo").alias("_suma"), F.count("costo").alias("_n_costo")
     )
     return total.select(
         F.col("anio").cast("int"),
@@ -256,26 +245,18 @@ def incremental_visit_upsert(spark: SparkSession, landing: str, schema: StructTy
     """Merge arriving visit files into a standardised visit table, the first
     arrival per key text winning; applied files are recorded per batch."""
     out_cols = ["id_consulta", "id_paciente", "id_medico", "fecha", "especialidad", "diagnostico_principal", "diagnostico_secundario", "costo", "archivo", "fila", "cargado_en"]
-    target = BatchLog(
-        spark,
-        f"{work}/visits",
-        "id_consulta string, id_paciente string, id_medico string, fecha date, especialidad string, "
-        "diagnostico_principal string, diagnostico_secundario string, costo double, archivo string, fila long, cargado_en timestamp_ntz",
+    first, files = _first_rows(spark, landing, schema, "id_consulta", work, files_per_batch)
+    standard = first.withColumns(
+        {
+            "fecha": parse_date("fecha"),
+            "especialidad": normalize_category("especialidad"),
+            "diagnostico_principal": normalize_category("diagnostico_principal"),
+            "diagnostico_secundario": normalize_category("diagnostico_secundario"),
+            "costo": money_number("costo"),
+        }
     )
-    applied = BatchLog(spark, f"{work}/applied_files", "archivo string")
-
-    def merge(new: DataFrame, batch_id: int) -> None:
-        standard = new.withColumns(
-            {
-                "fecha": parse_date("fecha"),
-                "especialidad": normalize_category("especialidad"),
-                "diagnostico_principal": normalize_category("diagnostico_principal"),
-                "diagnostico_secundario": normalize_category("diagnostico_secundario"),
-                "costo": money_number("costo"),
-            }
-        )
-        target.write(standard.select(*out_cols), batch_id)
-        applied.write(new.select("archivo").distinct(), batch_id)
-
-    _run_first_rows(spark, landing, schema, "id_consulta", work, files_per_batch, merge)
-    return target.read().select(*out_cols)
+    # Each run writes its state anew, so a stopped run never leaves a half-merged table.
+    run = f"{work}/runs/{uuid.uuid4().hex}"
+    files.write.parquet(f"{run}/applied_files")
+    standard.select(*out_cols).write.parquet(f"{run}/visits")
+    return spark.read.parquet(f"{run}/visits")
