@@ -78,9 +78,10 @@ def test_secrets_are_found_and_redacted(spark):
     key = base64.b64encode(hashlib.sha256(b"made up").digest()).decode()[:40]
     rows = [(1, f"é token = '{'0a' * 15}' end"), (2, f"see {key} here"), (3, "password=abc AKIA" + "Q7" * 8), (4, None), (5, ""), (6, "an ordinary international_conference_of_words")]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
-    ordinary = ["international", "conference", "ordinary", "words_of_people", "getting_things_done"] * 30
-    ordinary += [w.upper() for w in ordinary] + ["release_2024_10_31", "version1_part2", "JohnKeepsQuizYieldsXrayZone"] * 30
-    samples = spark.createDataFrame([(w, False) for w in ordinary] + [(base64.b64encode(hashlib.sha256(bytes([i])).digest()).decode(), True) for i in range(256)], "string string, is_random boolean")
+    letters = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/"
+    ordinary = [*(f"{c}e" for c in letters), "international_conference_of_people", "words_of_an_ordinary_language"] * 300
+    digests = [base64.b64encode(hashlib.sha256(str(i).encode()).digest()).decode() for i in range(2000)]
+    samples = spark.createDataFrame([(w, False) for w in ordinary] + [(w, True) for w in digests], "string string, is_random boolean")
     ratios = secrets.fit_ratios(samples)
     found = secrets.scan_secrets(docs, ratios).withColumn("clean", secrets.redact(F.col("text"), F.col("secrets")))
     got = {r["doc_id"]: r for r in found.select("doc_id", "secrets", "clean").collect()}
