@@ -11,10 +11,9 @@ fills its last sequences one after another.
 
 from __future__ import annotations
 
-from array import array
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
+from itertools import accumulate, chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +28,9 @@ CLASSES = (1, 2, 3, 4, 5, 6, 8, 10, 12, 16, 24, 32, 64, 128, 256)
 #: Tokens of padding that one cut less is worth.
 CUT_COST = 16
 MAX_CACHED_WORDS = 1_000_000
+PUNCTUATION = b"!\"#$%&()*+,-./:;=?@[]_"
+#: Stands between words that are encoded together, this many at once.
+SEPARATOR, RUN_WORDS = b"\x01", 200
 SCHEMA = "id {id}, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 
 
@@ -40,6 +42,7 @@ class WordTokenizer:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.known: dict[bytes, bytes] = {}
+        (self.separator,) = self.tokenizer.encode(SEPARATOR.decode(), add_special_tokens=False).ids
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Token ids of each text."""
@@ -47,16 +50,31 @@ class WordTokenizer:
         words = [(data if b"<|" in data else data.lower()).split() for data in map(str.encode, texts)]
         if len(self.known) > MAX_CACHED_WORDS:
             self.known.clear()
-        new = set(chain.from_iterable(words)).difference(self.known)
-        # a comma or full stop after a letter is always a token of its own
-        ending = [word for word in new if word[-1:] in b",." and word[-2:-1].isalpha()]
-        self._learn(new.difference(ending).union([word[:-1] for word in ending], [b",", b"."]).difference(self.known))
-        self.known.update([(word, self.known[word[:-1]] + self.known[word[-1:]]) for word in ending])
-        return [np.frombuffer(b"".join(map(self.known.__getitem__, own)), np.uint32) for own in words]
+        flat = [*chain.from_iterable(words)]
+        found = [*map(self.known.get, flat)]
+        if None in found:
+            self._learn({word for word, ids in zip(flat, found, strict=True) if ids is None})
+            found = [self.known[word] if ids is None else ids for word, ids in zip(flat, found, strict=True)]
+        ends = [*accumulate(map(len, words), initial=0)]
+        return [np.frombuffer(b"".join(found[a:b]), np.uint32) for a, b in pairwise(ends)]
 
     def _learn(self, words: set[bytes]) -> None:
-        found = self.tokenizer.encode_batch_fast([word.decode() for word in words], add_special_tokens=False)
-        self.known.update([(word, array("I", x.ids).tobytes()) for word, x in zip(words, found, strict=True)])
+        """Remember the token ids of new words."""
+        # punctuation after a letter is always encoded apart from it
+        stems = {word: stem for word in words if (stem := word.rstrip(PUNCTUATION)) != word and stem[-1:].isalpha() and b"<|" not in word}
+        rest = {word[len(stem) :] for word, stem in stems.items()}
+        new = words.difference(stems).union(stems.values(), rest).difference(self.known)
+        # many words as one text cost less than each alone; a word with the separator in it stays alone
+        alone = [word for word in new if SEPARATOR in word]
+        plain = [*new.difference(alone)]
+        runs = [[word] for word in alone] + [plain[i : i + RUN_WORDS] for i in range(0, len(plain), RUN_WORDS)]
+        texts = [(b" " + SEPARATOR + b" ").join(run).decode() for run in runs]
+        for run, encoded in zip(runs, self.tokenizer.encode_batch_fast(texts, add_special_tokens=False), strict=True):
+            ids = np.array(encoded.ids, np.uint32)
+            cuts = (4 * np.flatnonzero(ids == self.separator)).tolist() if len(run) > 1 else []
+            data = ids.tobytes()
+            self.known.update((word, data[a:b]) for word, a, b in zip(run, [0, *(cut + 4 for cut in cuts)], [*cuts, len(data)], strict=True))
+        self.known.update([(word, self.known[stem] + self.known[word[len(stem) :]]) for word, stem in stems.items()])
 
 
 @lru_cache(maxsize=2)
