@@ -8,7 +8,7 @@ from __future__ import annotations
 import numpy as np
 import xxhash
 
-MAX_CACHED_WORDS = 500_000
+MAX_CACHED_WORDS = 100_000
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
