@@ -177,7 +177,8 @@ def scrub_control_chars(spark: SparkSession, data_dir: str) -> DataFrame:
 def deduped_numbers(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A raw table with null keys dropped, the first row per key kept and its
     numeric columns parsed; the rows the numeric statistics are fitted on."""
-    raw = read_raw(spark, data_dir, name)
+    needed = dict.fromkeys([PRIMARY_KEYS[name], *FILE_ORDER, *NUMERIC_COLUMNS[name]])  # only these are shuffled
+    raw = read_raw(spark, data_dir, name).select(*needed)
     kept = keep_first_per_key(raw, PRIMARY_KEYS[name], FILE_ORDER)
     return materialize(standardize_numbers_step(kept, NUMERIC_COLUMNS[name]).select(*NUMERIC_COLUMNS[name]), f"{name}_numbers")
 
