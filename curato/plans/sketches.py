@@ -126,7 +126,8 @@ def approx_top_values(spark: SparkSession, data_dir: str, top: int = 10) -> Data
 def fit_cleaning_stats_apply_later(spark: SparkSession, data_dir: str, split: dt.datetime = LOAD_SPLIT) -> DataFrame:
     """Learn the visit-cost median and IQR fences from loads before ``split``,
     store them, and fill and repair the cost of later loads with the stored values."""
-    raw = read_raw(spark, data_dir, "consultas")
+    needed = dict.fromkeys([PRIMARY_KEYS["consultas"], *FILE_ORDER, "costo", "cargado_en"])
+    raw = read_raw(spark, data_dir, "consultas").select(*needed)
     kept = dedupe_by_key(raw, PRIMARY_KEYS["consultas"], FILE_ORDER)
     visits = materialize(standardize_numbers(kept, ["costo"]).select("archivo", "fila", "id_consulta", "costo", "cargado_en"), "visit_costs")
     boundary = F.lit(split.isoformat(" ")).cast("timestamp_ntz")  # load times have no zone
