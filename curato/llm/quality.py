@@ -3,10 +3,12 @@
 Every text is measured whole. Texts that are too short or mostly repeat
 themselves fail outright. Two more measures, symbols per word and the share of
 repeated lines, have a normal and a strict limit. Per host, the share of
-documents beyond a strict limit is estimated and shrunk towards the corpus by a
-beta prior fitted to all hosts, so that a host with three documents isn't judged
-by them alone. Hosts with a high share get the strict limits, all others the
-normal ones. A document within the strict limits is therefore kept on any host.
+documents that fail outright or are beyond a strict limit is estimated and shrunk
+towards the corpus by a beta prior fitted to all hosts, so that a host with three
+documents isn't judged by them alone. Hosts whose share is above the mean of that
+prior by more than chance explains get the strict limits, all others the normal
+ones. Of the documents that don't fail outright, those within the strict limits
+are therefore kept on any host.
 """
 
 from __future__ import annotations
@@ -27,9 +29,11 @@ COUNTS = ["n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_rep
 
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
-STRICT_SYMBOLS, MAX_SYMBOLS = 0.1, 0.5
+#: The normal limit lies midway between the symbols of documents labelled good and bad.
+STRICT_SYMBOLS, MAX_SYMBOLS = 0.1, 0.18
 STRICT_DUP_LINES, MAX_DUP_LINES = 0.3, 0.6
-STRICT_HOST_SHARE = 0.3
+#: Standard deviations of its estimate by which the share of a worse host is above the mean.
+WORSE_BY = 2
 
 
 def measure(text: str | None) -> tuple[int, ...]:
@@ -58,15 +62,18 @@ def _measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def host_shares(measured: DataFrame) -> DataFrame:
-    """Share of documents beyond a strict limit per host, shrunk by a beta prior fitted to all hosts by moments."""
-    hosts = measured.where("host is not null and not base_failed").groupBy("host").agg(F.count("*").alias("n"), F.sum(F.col("beyond_strict").cast("long")).alias("failed"))
+    """Share of failing documents per host, shrunk by a beta prior fitted to all hosts by moments, and whether the host is ``worse`` than the prior's mean."""
+    failed = F.col("base_failed") | F.col("beyond_strict")
+    hosts = measured.where("host is not null").groupBy("host").agg(F.count("*").alias("n"), F.sum(failed.cast("long")).alias("failed"))
     share = F.col("failed") / F.col("n")
-    fit = hosts.agg(F.sum("failed"), F.sum("n"), F.avg(share), F.var_pop(share), F.avg(1 / F.col("n"))).first()
-    mean = (fit[0] or 0) / (fit[1] or 1)
-    noise = mean * (1 - mean) * (fit[4] or 0)
-    spread = max((fit[3] or 0) - noise, 1e-6)
+    fit = hosts.agg(F.avg(share), F.var_pop(share), F.avg(1 / F.col("n"))).first()
+    mean = fit[0] or 0
+    noise = mean * (1 - mean) * (fit[2] or 0)
+    spread = max((fit[1] or 0) - noise, 1e-6)
     weight = max(mean * (1 - mean) / spread - 1, 1.0)
-    return hosts.select("host", ((F.col("failed") + mean * weight) / (F.col("n") + weight)).alias("host_share"))
+    shares = hosts.select("host", (F.col("n") + weight).alias("seen"), ((F.col("failed") + mean * weight) / (F.col("n") + weight)).alias("host_share"))
+    deviation = F.sqrt(F.col("host_share") * (1 - F.col("host_share")) / (F.col("seen") + 1))
+    return shares.select("host", "host_share", (F.col("host_share") - WORSE_BY * deviation > mean).alias("worse"))
 
 
 def _with_measures(texts: DataFrame) -> DataFrame:
@@ -98,8 +105,7 @@ def judge_documents(docs: DataFrame, id_column: str = "doc_id", text_column: str
 
 def _verdicts(measured: DataFrame, shares: DataFrame, id_column: str) -> DataFrame:
     judged = measured.join(shares, "host", "left")
-    strict = F.coalesce(F.col("host_share") > STRICT_HOST_SHARE, F.lit(False))
-    kept = ~F.col("base_failed") & ~F.when(strict, F.col("beyond_strict")).otherwise(F.col("beyond_normal"))
+    kept = ~F.col("base_failed") & ~F.when(F.col("worse"), F.col("beyond_strict")).otherwise(F.col("beyond_normal"))
     return judged.select(F.col("id").alias(id_column), *COUNTS, "base_failed", "host_share", kept.alias("kept"))
 
 

@@ -74,6 +74,19 @@ def test_quality_measures_and_hosts(docs, texts):
     assert {r["doc_id"] for r in kept.collect()} == {i for i, r in got.items() if r["kept"]}
 
 
+def test_quality_limits_follow_the_host(spark):
+    def text(symbols: int) -> str:
+        return " ".join([*(f"w{i}" for i in range(100 - symbols)), *"|" * symbols])
+
+    rows = [(f"host{h}", "too short" if i < 10 else text(0)) for h in range(9) for i in range(100)]
+    rows += [("worse", "too short" if i < 25 else text(0)) for i in range(100)]  # below a third, yet far more than elsewhere
+    rows += [(host, text(symbols)) for host in ("host0", "worse", None) for symbols in (5, 15, 45)]
+    docs = spark.createDataFrame([(i, *row) for i, row in enumerate(rows)], "doc_id long, source string, text string")
+    got = {r["doc_id"]: r["kept"] for r in quality.judge_documents(docs).collect()}
+    assert [got[i] for i in range(1000, 1009)] == [True, True, False, True, False, False, True, True, False]
+    assert sum(got[i] for i in range(1000)) == 9 * 90 + 75
+
+
 def test_secrets_are_found_and_redacted(spark):
     key = base64.b64encode(hashlib.sha256(b"made up").digest()).decode()[:40]
     rows = [(1, f"é token = '{'0a' * 15}' end"), (2, f"see {key} here"), (3, "password=abc AKIA" + "Q7" * 8), (4, None), (5, ""), (6, "an ordinary international_conference_of_words")]
