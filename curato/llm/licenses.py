@@ -1,11 +1,11 @@
 """Find licence notices with a trained paragraph classifier.
 
-Paragraphs are lines, cut further into sentences. A logistic regression over
-word pairs and single words tells licence families apart; ordinary prose and
-licence words in other orders are its ``unknown`` class. The least probability
-for a family is set on held-out samples so that unknown ones stay below it.
-Then the family's template notices must share enough of their words with the
-paragraph to confirm it.
+Paragraphs are lines, cut further into sentences. A paragraph must hold enough of
+the words of some template notice, however common these words are elsewhere. A
+logistic regression over word pairs and single words then tells licence families
+apart; ordinary prose and licence words in other orders are its ``unknown`` class.
+The least probability for a family is set on held-out samples so that unknown ones
+stay below it. The paragraph must match a template of the family it is given.
 """
 
 from __future__ import annotations
@@ -52,7 +52,6 @@ class LicenceClassifier:
     def __init__(self, ordinary: list[str], seed: int = 7):
         draw = random.Random(seed)
         plain = [words for text in ordinary if (words := WORD.findall(text.lower()))]
-        common = {w for words in plain for w in words}
         samples = [(0, words) for words in plain]
         for label, notices in enumerate(NOTICES.values(), 1):
             for words in map(WORD.findall, notices):
@@ -63,7 +62,6 @@ class LicenceClassifier:
                     samples.append((0, draw.sample(words, min(len(words), 3)) + (draw.choice(plain)[:8] if plain else [])))
         draw.shuffle(samples)
         self.column = {f: i for i, f in enumerate(sorted({f for notices in NOTICES.values() for n in notices for f in features(WORD.findall(n))}))}
-        self.anchors = {w for w in self.column if " " not in w} - common
         held, used = samples[: len(samples) // 5], samples[len(samples) // 5 :]
         self.weights = self._fit(used)
         unknown = [self.probabilities(words)[1:].max() for label, words in held if label == 0]
@@ -92,22 +90,19 @@ class LicenceClassifier:
     def family(self, paragraph: str) -> str | None:
         """Licence family of a paragraph in lower case, if it is a notice."""
         words = WORD.findall(paragraph)
-        if self.anchors.isdisjoint(words):
+        own = set(words)
+        matched = {label for label, templates in self.templates.items() if any(len(t & own) / len(t) >= MIN_OVERLAP for t in templates)}
+        if not matched:
             return None
         chance = self.probabilities(words)
         label = int(chance[1:].argmax()) + 1
-        own = set(words)
-        if chance[label] < self.least or max(len(t & own) / len(t) for t in self.templates[label]) < MIN_OVERLAP:
-            return None
-        return FAMILIES[label]
+        return FAMILIES[label] if label in matched and chance[label] >= self.least else None
 
     def notices(self, text: str) -> list[tuple[str, int, int]]:
         """Family, start and end, in code points, of every notice in a text."""
         small = text.lower()
         if len(small) != len(text):  # a few letters grow when lower-cased
             small = "".join(c.lower() if len(c.lower()) == 1 else c for c in text)
-        if not any(anchor in small for anchor in self.anchors):
-            return []
         cuts = [0, *(x for m in PARAGRAPH.finditer(small) for x in m.span()), len(small)]
         found = ((self.family(small[a:b]), a, b) for a, b in zip(cuts[::2], cuts[1::2], strict=True))
         return [x for x in found if x[0]]

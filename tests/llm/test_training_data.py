@@ -176,6 +176,13 @@ def test_licence_notices_and_ordinary_text():
     assert model.notices("") == []
 
 
+def test_notices_of_ordinary_words_are_found():
+    ordinary = ["the public garden opened in may", "her domain was the kitchen", "all seats in the hall are reserved", "they fought for equal rights", "it was released into the wild"]
+    model = licenses.LicenceClassifier(ordinary * 100)
+    assert [x[0] for x in model.notices("Released into the public domain.\nAll rights reserved.")] == ["public-domain", "proprietary"]
+    assert model.notices("All seats in the public hall were reserved. Equal rights in every domain.") == []
+
+
 def test_edited_counts_equal_full_encoding(monkeypatch):
     monkeypatch.setattr(token_counts, "SEGMENT_CHARS", 6)
     own, draw = bpe.codec(BYTES), random.Random(3)
