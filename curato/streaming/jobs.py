@@ -37,7 +37,7 @@ def stream_first_per_key(
     key, kept in Spark's streaming state store.
 
     The stateful aggregate emits each key's updated state per batch; the
-    updates are logged and the final table keeps each key's latest state.
+    updates are logged, and each key's latest state is written as the final table.
     """
     log = BatchLog(spark, f"{work}/updates", "clave string, archivo string, fila long, n_filas long")
     stream = read_arrivals(spark, landing, schema, files_per_batch).where(F.col(key).isNotNull())
@@ -54,7 +54,10 @@ def stream_first_per_key(
     )
     query.awaitTermination()
     latest = log.read().groupBy("clave").agg(F.max_by(F.struct("archivo", "fila", "n_filas"), "batch_id").alias("_s"))
-    return latest.select(F.lit(table).alias("tabla"), "clave", "_s.archivo", "_s.fila", "_s.n_filas")
+    # Each run writes the table anew, so a stopped run never leaves half of one.
+    kept = f"{work}/runs/{uuid.uuid4().hex}/kept"
+    latest.select(F.lit(table).alias("tabla"), "clave", "_s.archivo", "_s.fila", "_s.n_filas").write.parquet(kept)
+    return spark.read.parquet(kept)
 
 
 def _seen_in_batch(batch: DataFrame, key: Column, seen_before: DataFrame) -> DataFrame:

@@ -56,6 +56,15 @@ def schema(spark):
     return spark.createDataFrame([], SCHEMA).schema
 
 
+def test_first_rows_are_written(spark, schema, tmp_path):
+    landing, work = str(tmp_path / "landing"), tmp_path / "work"
+    land(spark, landing, list(FILES))
+    out = jobs.stream_first_per_key(spark, landing, schema, "consultas", "id_consulta", str(work))
+    (table,) = work.glob("runs/*/kept")
+    assert sorted(spark.read.parquet(str(table)).collect()) == sorted(out.collect())
+    assert all(str(table) in f for f in out.inputFiles())
+
+
 def test_first_per_key_across_batch_sizes(spark, schema, tmp_path):
     landing = str(tmp_path / "landing")
     land(spark, landing, list(FILES))
