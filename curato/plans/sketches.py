@@ -72,32 +72,28 @@ def approx_median_impute(spark: SparkSession, data_dir: str, accuracy: int = 10_
 def approx_distinct_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct raw and normalised values per raw text column within 5%.
 
-    A coarse HyperLogLog pass (rsd 0.05) sizes every column. Columns it puts
-    at most at ``EXACT_DISTINCT_BELOW`` values are recounted exactly from
+    A coarse HyperLogLog pass (rsd 0.05) sizes both counts of every column. Each
+    count it puts at most at ``EXACT_DISTINCT_BELOW`` is made again exactly, from
     pre-aggregated (column, value) pairs; only larger ones pay for a precise
-    sketch (rsd 0.01, well inside the 5% bound).
+    sketch (rsd 0.01, well inside the 5% bound). A column with very many
+    spellings of few values so has its values counted exactly.
     """
     parts = []
     for name, raw in read_raw_tables(spark, data_dir).items():
         cols = data_columns(raw)
         forms = {c: (F.col(c), normalize_category(c)) for c in cols}
-        coarse = raw.agg(*[F.approx_count_distinct(e, 0.05) for c in cols for e in forms[c]]).first()
-        estimate = {c: (coarse[2 * i], coarse[2 * i + 1]) for i, c in enumerate(cols)}
-        small = [c for c in cols if max(estimate[c]) <= EXACT_DISTINCT_BELOW]
-        large = [c for c in cols if c not in small]
-        counts = {}
-        if small:
-            long = long_values(raw, small).where(F.col("valor").isNotNull())
-            per_value = long.groupBy("columna", "valor").agg(F.count(F.lit(1)).alias("_k"))
-            exact = per_value.groupBy("columna").agg(
-                F.count(F.lit(1)).alias("raw"), F.count_distinct(normalize_category("valor")).alias("norm")
-            )
-            counts.update({r.columna: (r.raw, r.norm) for r in exact.collect()})
-            counts.update({c: (0, 0) for c in small if c not in counts})
+        both = [(c, i) for c in cols for i in range(2)]
+        coarse = dict(zip(both, raw.agg(*[F.approx_count_distinct(forms[c][i], 0.05) for c, i in both]).first(), strict=True))
+        large = [k for k in both if coarse[k] > EXACT_DISTINCT_BELOW]
+        counts = dict.fromkeys(both, 0)
+        for i, form in enumerate((F.col("valor"), normalize_category("valor"))):
+            small = [c for c in cols if (c, i) not in large]
+            if small:
+                values = long_values(raw, small).select("columna", form.alias("valor")).where(F.col("valor").isNotNull()).distinct()
+                counts.update({(r.columna, i): r.n for r in values.groupBy("columna").agg(F.count(F.lit(1)).alias("n")).collect()})
         if large:
-            fine = raw.agg(*[F.approx_count_distinct(e, 0.01) for c in large for e in forms[c]]).first()
-            counts.update({c: (fine[2 * i], fine[2 * i + 1]) for i, c in enumerate(large)})
-        rows = [(name, c, *counts[c]) for c in cols]
+            counts.update(zip(large, raw.agg(*[F.approx_count_distinct(forms[c][i], 0.01) for c, i in large]).first(), strict=True))
+        rows = [(name, c, counts[c, 0], counts[c, 1]) for c in cols]
         parts.append(spark.createDataFrame(rows, "tabla string, columna string, distintos_crudo bigint, distintos_normalizados bigint"))
     out = parts[0]
     for p in parts[1:]:

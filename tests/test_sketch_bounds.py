@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from curato.functions.text import normalize_category
 from curato.plans import exploration, sketches
 from curato.plans.cleaning import deduped_numbers
 from curato.plans.hospital import NUMERIC_COLUMNS
@@ -74,6 +75,15 @@ def test_approx_distinct_within_five_percent(spark, data_dir):
             assert got == want if want <= 100 else abs(got - want) <= 0.05 * want
 
 
+def test_few_values_in_many_spellings_are_counted_exactly(spark, data_dir, monkeypatch):
+    patients = {"pacientes": sketches.read_raw_tables(spark, data_dir)["pacientes"]}
+    monkeypatch.setattr(sketches, "read_raw_tables", lambda *_: patients)
+    monkeypatch.setattr(sketches, "EXACT_DISTINCT_BELOW", 40)
+    got = {r.columna: r for r in sketches.approx_distinct_profile(spark, data_dir).collect()}
+    exact = patients["pacientes"].select(F.count_distinct("comuna"), F.count_distinct(normalize_category("comuna"))).first()
+    assert exact[0] > 100 > exact[1] == got["comuna"].distintos_normalizados
+
+
 def test_approx_top_values_bounds(spark, data_dir):
     freq = exploration.value_frequencies(spark, data_dir)
     rows = {r.tabla: r.n for r in exploration.describe_schema(spark, data_dir).select("tabla", F.col("filas").alias("n")).distinct().collect()}
