@@ -9,10 +9,11 @@
    pivot is the member that sits in the largest buckets: the one closest to all
    others. Each class is compared, on full sets, with the best pivot it meets, so
    a group of n members costs n comparisons, not n squared.
-4. What the pivots leave apart is settled exactly. Shingles that only one class
-   holds bound what the class can share with any other; the few pairs of a
-   bucket that could still be similar under these bounds, and whose sketches
-   don't rule it out, are compared too.
+4. Shingles that only one class holds bound what the class can share with any
+   other. Of what the pivots leave apart, the few pairs of a bucket that could
+   still be similar under these bounds, and whose sketches don't make it
+   unlikely, are compared too. The sketches lose about 5 in 100,000 of such pairs
+   right at the threshold, by the binomial distribution, and fewer above it.
 5. Connected components of the confirmed links are the groups.
 """
 
