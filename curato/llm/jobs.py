@@ -6,16 +6,20 @@ from the folder that ``TOKENIZER_DIR`` names, unless one is given.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curato.llm import bpe, licenses, near_dedup, packing, quality, secrets, vectors, warc
+from curato.llm import bpe, licenses, near_dedup, packing, quality, rank_bpe, secrets, vectors, warc
+from curato.llm.int_vectors import usable_vectors
+from curato.llm.vector_codes import VectorCodes
 from curato.sources.raw import read_table
 from curato.sources.storage import materialize, output_dir
 
 BYTE_VOCABULARY, WORD_VOCABULARY = "byte_bpe_50k.json", "word_bpe_49k.json"
+MULTILINGUAL_RANKS = "byte_bpe_multi_50k.tiktoken"
 
 
 def vocabulary(name: str, folder: str | None = None) -> str:
@@ -62,6 +66,12 @@ def encode_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return encoded.select("doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
+def encode_multilingual(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Token count of the multilingual vocabulary, and digests of the ids and of the bytes decoded from them."""
+    encoded = rank_bpe.encode_documents(read_table(spark, data_dir, "documents"), vocabulary(MULTILINGUAL_RANKS))
+    return encoded.select("doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
 def find_licences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Licence notices of every document."""
     docs = read_table(spark, data_dir, "documents")
@@ -73,6 +83,17 @@ def link_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     return vectors.near_duplicate_vectors(read_table(spark, data_dir, "embeddings"), 0.95)
 
 
+def compress_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Codes of 16 bytes for all embeddings, their errors, also summed by label, and a digest of the codebooks."""
+    rows = materialize(usable_vectors(read_table(spark, data_dir, "embeddings"), "vec_id", "embedding", F.col("label")), "usable-vectors")
+    codes = VectorCodes.fit(rows)
+    coded = materialize(codes.encode(rows), "codes")
+    by_label = materialize(coded.groupBy("label").agg(F.sum("error").alias("label_error")), "label-errors")
+    digest = hashlib.sha256(",".join(map(str, codes.codebooks.ravel().tolist())).encode()).hexdigest()
+    joined = coded.join(by_label, coded["label"].eqNullSafe(by_label["label"]))
+    return joined.select(F.col("id").alias("vec_id"), F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
+
+
 def pack_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents as pieces of sequences of at most 4096 tokens."""
     packed = packing.pack_documents(read_table(spark, data_dir, "documents"), vocabulary(WORD_VOCABULARY), end_token=2)

@@ -29,7 +29,7 @@ RECORDS = "page_id long, url string, record_type string, refers_to long, payload
 MAX_GAP, MAX_READ = 64_000, 8_000_000
 
 
-def _open(folder: str) -> tuple[fs.FileSystem, str]:
+def open_store(folder: str) -> tuple[fs.FileSystem, str]:
     """The store of a folder: a local or shared path, or a URI such as hdfs:// or s3://."""
     return fs.FileSystem.from_uri(re.sub("^file:/+", "file:///", folder))
 
@@ -66,7 +66,7 @@ def write_archives(pages: DataFrame, folder: str, date: str = "2025-01-01T00:00:
     rows = rows.select("page_id", "url", "key", F.octet_length("payload").cast("long").alias("size"), F.when(F.col("refers_to").isNull(), F.col("payload")).alias("payload"), "refers_to")
 
     def written(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, root = _open(folder)
+        store, root = open_store(folder)
         store.create_dir(root)
         name, offset, out = f"pages-{uuid4().hex}.warc.gz", 0, None
         for batch in small_batches(batches):
@@ -123,7 +123,7 @@ def read_records(index: DataFrame, folder: str, with_payload: bool = True) -> Da
     """The records of the given index rows, read from the archives of a folder."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, root = _open(folder)
+        store, root = open_store(folder)
         for run in _ranges(row for batch in small_batches(batches) for row in batch.to_pylist()):
             with store.open_input_file(f"{root}/{run[0]['file']}") as file:
                 start = run[0]["offset"]
