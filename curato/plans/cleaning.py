@@ -34,6 +34,7 @@ from curato.plans.hospital import (
     PRIMARY_KEYS,
     HospitalRun,
 )
+from curato.sources.layers import layer_store
 from curato.sources.raw import FILE_ORDER, RAW_TABLES, data_columns, read_raw, read_raw_tables
 from curato.sources.storage import materialize
 
@@ -41,23 +42,23 @@ AUDIT_SCHEMA = "tabla string, paso string, columna string, conteo bigint"
 
 
 def clean_patients(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The clean patient table."""
-    return HospitalRun(spark, data_dir).patients.table
+    """The clean patient table, published as ``pacientes_cleaned``."""
+    return HospitalRun(spark, data_dir, store=layer_store(spark, data_dir)).patients.table
 
 
 def clean_visits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The clean visit table (checked against clean patients)."""
-    return HospitalRun(spark, data_dir).visits.table
+    """The clean visit table, published as ``consultas_cleaned`` (checked against clean patients)."""
+    return HospitalRun(spark, data_dir, store=layer_store(spark, data_dir)).visits.table
 
 
 def clean_exams(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The clean exam table (checked against clean visits)."""
-    return HospitalRun(spark, data_dir).exams.table
+    """The clean exam table, published as ``examenes_cleaned`` (checked against clean visits)."""
+    return HospitalRun(spark, data_dir, store=layer_store(spark, data_dir)).exams.table
 
 
 def clean_prescriptions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The clean prescription table (checked against clean visits)."""
-    return HospitalRun(spark, data_dir).prescriptions.table
+    """The clean prescription table, published as ``medicamentos_cleaned`` (checked against clean visits)."""
+    return HospitalRun(spark, data_dir, store=layer_store(spark, data_dir)).prescriptions.table
 
 
 def clean_cost_by_specialty(spark: SparkSession, data_dir: str) -> DataFrame:

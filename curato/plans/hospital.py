@@ -15,6 +15,7 @@ orphans), computed in the same run from the same intermediate tables.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 from dataclasses import dataclass, field
 from functools import cached_property
 
@@ -44,6 +45,7 @@ from curato.operators.standardize import (
     standardize_numbers,
     trim_columns,
 )
+from curato.sources.layers import LayerStore
 from curato.sources.raw import FILE_ORDER, read_raw_tables, quoted
 from curato.sources.storage import materialize
 
@@ -124,13 +126,15 @@ def clean_table(
     strategy: str = "median",
     iqr_multiplier: float = 1.5,
     order: list[str] = FILE_ORDER,
+    keep: Callable[[DataFrame, str], DataFrame] = materialize,
 ) -> Cleaned:
     """Clean one raw table in the fixed step order and count what each step did.
 
     Jobs: one write of the de-duplicated table (only when statistics are
     fitted), one pass per fitted statistic (median, then IQR fences) and one
     write of the clean table. Every audit count is observed during those
-    writes rather than by extra passes.
+    writes rather than by extra passes. ``keep`` writes the clean table under its
+    name and returns it as written.
     """
     key = PRIMARY_KEYS[name]
     numeric = [c for c in NUMERIC_COLUMNS[name] if c in raw.columns]
@@ -187,7 +191,7 @@ def clean_table(
         kept_rows = drop_orphans(labelled, parent_fk, parent.table, parent_pk, right_rows=parent.rows)
     else:
         kept_rows = labelled
-    table = materialize(scrub_text(kept_rows).observe(seen_out, F.count(F.lit(1)).alias("rows")), f"{name}_clean")
+    table = keep(scrub_text(kept_rows).observe(seen_out, F.count(F.lit(1)).alias("rows")), f"{name}_cleaned")
     rows = seen_out.get["rows"]
     head, kept = seen_raw.get, seen_kept.get
     outliers = seen_fences.get if fences else {}
@@ -270,14 +274,19 @@ class HospitalRun:
     """The hospital flow over one data folder, each layer computed once.
 
     Layers are lazy properties: asking for the feature table cleans the four
-    tables it needs, reusing any layer already computed in this run.
+    tables it needs, reusing any layer already computed in this run. With a
+    ``store`` every layer is published there under its name.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF, **clean_opts):
+    def __init__(self, spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF, raw: dict[str, DataFrame] | None = None, store: LayerStore | None = None, **clean_opts):
+        """``raw`` replaces the raw tables of the folder; further columns of its rows are carried along."""
+        self.keep = store.publish if store else materialize
         self.spark = spark
+        if raw is not None:
+            self.raw = raw
         self.data_dir = data_dir
         self.as_of = as_of
-        self.clean_opts = clean_opts
+        self.clean_opts = {"keep": self.keep, **clean_opts}
 
     @cached_property
     def raw(self) -> dict[str, DataFrame]:
@@ -312,21 +321,29 @@ class HospitalRun:
         joined = integrate_tables(
             self.patients.table, self.visits.table, self.exams.table, self.prescriptions.table, self.patients.rows
         )
-        return materialize(joined, "dataset_integrado")
+        return self.keep(joined, "dataset_integrado")
 
     @cached_property
     def derived(self) -> DataFrame:
         """Integrated visits with age, age band, total cost, result flag, year and month."""
-        return materialize(feat.derive_features(self.integrated, self.as_of))
+        return self.keep(feat.derive_features(self.integrated, self.as_of), "dataset_con_features")
+
+    @cached_property
+    def scaled(self) -> DataFrame:
+        """Derived features and their standard-scaled columns."""
+        return feat.apply_standard_scaler(self.derived, feat.fit_standard_scaler(self.derived))
+
+    @cached_property
+    def encoded(self) -> DataFrame:
+        """Scaled features with label codes and one-hot flags."""
+        out = feat.apply_label_codes(self.scaled, feat.fit_label_codes(self.derived))
+        return feat.apply_one_hot(out, feat.fit_one_hot(self.derived))
 
     @cached_property
     def final(self) -> DataFrame:
         """The model-ready visit table: derived features, scaled, encoded and
         with per-patient spend metrics."""
-        d = self.derived
-        out = feat.apply_standard_scaler(d, feat.fit_standard_scaler(d))
-        out = feat.apply_label_codes(out, feat.fit_label_codes(d))
-        out = feat.apply_one_hot(out, feat.fit_one_hot(d))
+        out = self.encoded
         # One per-patient row per patient at most: bounded by the visit count.
         with_metrics = feat.entity_metrics(out, right_rows=self.visits.rows)
-        return materialize(with_metrics.select(*map(quoted, out.columns), "gasto_total_paciente", "n_consultas_paciente", "costo_promedio_consulta"))
+        return self.keep(with_metrics.select(*map(quoted, out.columns), "gasto_total_paciente", "n_consultas_paciente", "costo_promedio_consulta"), "dataset_final")

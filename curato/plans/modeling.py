@@ -16,6 +16,8 @@ from curato.operators import aggregate as agg
 from curato.operators import features as feat
 from curato.plans.hospital import HospitalRun, exam_rollup as exam_rollup_of
 from curato.plans.hospital import prescription_rollup as prescription_rollup_of
+from curato.sources.layers import layer_store
+from curato.sources.raw import quoted
 from curato.sources.storage import output_dir
 
 ROW_ID = ["archivo", "fila"]
@@ -30,8 +32,8 @@ SCORING_START = dt.date(2024, 1, 1)
 
 
 def integrate_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per clean visit with patient attributes and exam and prescription rollups."""
-    return HospitalRun(spark, data_dir).integrated
+    """One row per clean visit with patient attributes and exam and prescription rollups, published as ``dataset_integrado``."""
+    return HospitalRun(spark, data_dir, store=layer_store(spark, data_dir)).integrated
 
 
 def derive_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,7 +74,7 @@ def one_hot_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """One boolean column per specialty and per age band (columns with at most 15 values)."""
     d = HospitalRun(spark, data_dir).derived
     cats = feat.fit_one_hot(d)
-    flags = [f"{c}_{v}" for c, values in cats.items() for v in values]
+    flags = [quoted(f"{c}_{v}") for c, values in cats.items() for v in values]
     return feat.apply_one_hot(d, cats).select(*ROW_ID, *feat.ONE_HOT_COLUMNS, *flags)
 
 

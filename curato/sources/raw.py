@@ -15,7 +15,14 @@ from curato.functions.text import null_tokens
 
 LOADER_COLUMNS = ["archivo", "fila", "cargado_en"]
 FILE_ORDER = ["cargado_en", "archivo", "fila"]
-RAW_TABLES = ["pacientes", "consultas", "examenes", "medicamentos"]
+#: Data columns of each raw table, in order.
+RAW_COLUMNS = {
+    "pacientes": ["id_paciente", "fecha_nacimiento", "genero", "prevision", "comuna", "telefono"],
+    "consultas": ["id_consulta", "id_paciente", "id_medico", "fecha", "especialidad", "diagnostico_principal", "diagnostico_secundario", "costo"],
+    "examenes": ["id_examen", "id_consulta", "fecha_examen", "tipo_examen", "resultado", "unidad", "valor_referencia", "laboratorio"],
+    "medicamentos": ["id_prescripcion", "id_consulta", "medicamento", "dosis", "frecuencia", "duracion_dias", "costo_unitario"],
+}
+RAW_TABLES = [*RAW_COLUMNS]
 
 
 def quoted(name: str) -> str:
@@ -42,9 +49,9 @@ def string_data_columns(df: DataFrame) -> list[str]:
     return [c for c in data_columns(df) if types[c] == "string"]
 
 
-def apply_null_tokens(df: DataFrame) -> DataFrame:
-    """Null every empty or null-token cell of the text data columns."""
-    return df.withColumns({c: null_tokens(c) for c in string_data_columns(df)})
+def apply_null_tokens(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Null every empty or null-token cell of the given columns, or of all text data columns."""
+    return df.withColumns({c: null_tokens(c) for c in (string_data_columns(df) if columns is None else columns)})
 
 
 def read_raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

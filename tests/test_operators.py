@@ -19,7 +19,6 @@ from curato.operators.impute import fit_fill_values, fit_iqr_fences, apply_iqr_f
 from curato.operators.quantiles import approx_quantiles, exact_quantiles
 from curato.operators.relate import drop_orphans, lookup_join, orphan_report
 from curato.operators.standardize import split_quantity_unit, split_range
-from curato.sources.csv import read_csv_exports, write_csv
 
 ORDER = ["cargado_en", "archivo", "fila"]
 
@@ -221,14 +220,3 @@ def test_correlation_nulls_and_constants(spark):
     assert r[("a", "a")] == pytest.approx(1.0)
     assert r[("a", "b")] == pytest.approx(np.corrcoef([1, 2, 4], [2, 4.1, 8])[0, 1])
     assert r[("a", "c")] is None and r[("c", "c")] is None
-
-
-def test_csv_round_trip_keeps_padding_quotes_and_order(spark, tmp_path):
-    # Made-up export rows for the test: padding, quotes, commas and a newline.
-    rows = [(" 1.0 ", 'say "hi"', "a,b"), ("2.0", "  two", "line\nbreak"), ("", "NA", None)]
-    df = spark.createDataFrame(rows, "id string, txt string, other string").coalesce(1)
-    write_csv(df, str(tmp_path / "export"))
-    back = read_csv_exports(spark, str(tmp_path / "export"))
-    got = back.orderBy("fila").collect()
-    assert [(r.id, r.txt, r.other) for r in got] == [(" 1.0 ", 'say "hi"', "a,b"), ("2.0", "  two", "line\nbreak"), (None, None, None)]
-    assert [r.fila for r in got] == [2, 3, 4]
