@@ -11,6 +11,7 @@ fills its last sequences one after another.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import accumulate, chain, pairwise
@@ -21,6 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel, Sequence, WhitespaceSplit
 
 from curato.llm.batches import small_batches
 
@@ -29,6 +31,8 @@ CLASSES = (1, 2, 3, 4, 5, 6, 8, 10, 12, 16, 24, 32, 64, 128, 256)
 CUT_COST = 16
 MAX_CACHED_WORDS = 500_000
 PUNCTUATION = b"!\"#$%&()*+,-./:;=?@[]_"
+#: Small letters of the first two Latin blocks, in UTF-8.
+PLAIN_WORD = re.compile(rb"(?:[a-z]|\xc3[\x9f-\xb6\xb8-\xbf])+")
 #: Stands between words that are encoded together, this many at once.
 SEPARATOR, RUN_WORDS = b"\x01", 200
 SCHEMA = "id {id}, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
@@ -43,6 +47,12 @@ class WordTokenizer:
         self.tokenizer.no_padding()
         self.known: dict[bytes, bytes] = {}
         (self.separator,) = self.tokenizer.encode(SEPARATOR.decode(), add_special_tokens=False).ids
+        # words of small Latin letters need no normalising and no splitting, which cost more than the encoding itself
+        self.plain = Tokenizer(self.tokenizer.model)
+        self.plain.pre_tokenizer = Sequence([WhitespaceSplit(), ByteLevel(add_prefix_space=False, use_regex=False)])
+        closing = [i for token, i in self.tokenizer.get_vocab().items() if token.endswith(self.tokenizer.model.end_of_word_suffix)]
+        self.closes = np.zeros(self.tokenizer.get_vocab_size(), bool)
+        self.closes[closing] = True
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Token ids of each text."""
@@ -65,16 +75,29 @@ class WordTokenizer:
         rest = {word[len(stem) :] for word, stem in stems.items()}
         new = words.difference(stems).union(stems.values(), rest).difference(self.known)
         # many words as one text cost less than each alone; a word with the separator in it stays alone
+        plain = [word for word in new if PLAIN_WORD.fullmatch(word)]
+        new.difference_update(plain)
         alone = [word for word in new if SEPARATOR in word]
-        plain = [*new.difference(alone)]
-        runs = [[word] for word in alone] + [plain[i : i + RUN_WORDS] for i in range(0, len(plain), RUN_WORDS)]
-        texts = [(b" " + SEPARATOR + b" ").join(run).decode() for run in runs]
-        for run, encoded in zip(runs, self.tokenizer.encode_batch_fast(texts, add_special_tokens=False), strict=True):
+        others = [*new.difference(alone)]
+        self._learn_runs(self.plain, b" ", [plain[i : i + RUN_WORDS] for i in range(0, len(plain), RUN_WORDS)])
+        self._learn_runs(self.tokenizer, b" " + SEPARATOR + b" ", [[word] for word in alone] + [others[i : i + RUN_WORDS] for i in range(0, len(others), RUN_WORDS)])
+        self.known.update([(word, self.known[stem] + self.known[word[len(stem) :]]) for word, stem in stems.items()])
+
+    def _learn_runs(self, encoder: Tokenizer, between: bytes, runs: list[list[bytes]]) -> None:
+        """Encode each run of words as one text and cut the ids: after a word's last token, or around separators."""
+        texts = [between.join(run).decode() for run in runs]
+        for run, encoded in zip(runs, encoder.encode_batch_fast(texts, add_special_tokens=False), strict=True):
             ids = np.array(encoded.ids, np.uint32)
-            cuts = (4 * np.flatnonzero(ids == self.separator)).tolist() if len(run) > 1 else []
             data = ids.tobytes()
-            self.known.update((word, data[a:b]) for word, a, b in zip(run, [0, *(cut + 4 for cut in cuts)], [*cuts, len(data)], strict=True))
-        self.known.update([(word, self.known[stem] + self.known[word[len(stem) :]]) for word, stem in stems.items()])
+            if len(run) == 1:
+                starts, ends = [0], [len(data)]
+            elif encoder is self.plain:
+                ends = (4 * np.flatnonzero(self.closes[ids]) + 4).tolist()
+                starts = [0, *ends[:-1]]
+            else:
+                cuts = (4 * np.flatnonzero(ids == self.separator)).tolist()
+                starts, ends = [0, *(cut + 4 for cut in cuts)], [*cuts, len(data)]
+            self.known.update((word, data[a:b]) for word, a, b in zip(run, starts, ends, strict=True))
 
 
 @lru_cache(maxsize=2)
