@@ -28,10 +28,12 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, StructField, StructType
 
 from curato.llm.batches import small_batches
 from curato.llm.components import connected_components
 from curato.llm.shingles import chain, mix, shingle_set
+from curato.sources.raw import quoted
 from curato.sources.storage import materialize
 
 BANDS = 36
@@ -87,17 +89,28 @@ def _sketches(batches: Iterator[pa.RecordBatch], words_each: int) -> Iterator[pa
             elements = shingle_set(text.as_py(), words_each)
             linked = name is not None and len(elements) > 0
             sizes.append(len(elements))
-            keys.append(xxhash.xxh3_128_digest(elements.tobytes()) if linked else None)
+            keys.append(_set_key(elements) if linked else None)
             coordinates = sketch(elements) if linked else None
             bands.append(_bands(coordinates) if linked else None)
             marks.append(_marks(coordinates) if linked else None)
         yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes, pa.int64()), pa.array(keys, pa.binary()), pa.array(bands, pa.list_(pa.int64())), pa.array(marks, pa.list_(pa.int64()))], ["id", "n_shingles", "set_key", "bands", "marks"])
 
 
+def _set_key(elements: np.ndarray) -> bytes | None:
+    return xxhash.xxh3_128_digest(elements.tobytes()) if len(elements) else None
+
+
 def _sets(batches: Iterator[pa.RecordBatch], words_each: int) -> Iterator[pa.RecordBatch]:
     for batch in small_batches(batches):
-        sets = [shingle_set(text.as_py(), words_each).view(np.int64) for text in batch.column(1)]
-        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.list_(pa.int64()))], ["node", "shingles"])
+        sets = [shingle_set(text.as_py(), words_each) for text in batch.column(1)]
+        yield pa.RecordBatch.from_arrays([pa.array(map(_set_key, sets), pa.binary()), pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))], ["set_key", "shingles"])
+
+
+def _keyed(batches: Iterator[pa.RecordBatch], words_each: int) -> Iterator[pa.RecordBatch]:
+    """Rows with their text in column ``text`` and its ``set_key`` added."""
+    for batch in small_batches(batches):
+        keys = [_set_key(shingle_set(text.as_py(), words_each)) for text in batch.column("text")]
+        yield pa.RecordBatch.from_arrays([batch.column("row"), pa.array(keys, pa.binary())], ["row", "set_key"])
 
 
 def _similar(shared: Column, size_a: Column, size_b: Column, percent: int) -> Column:
@@ -160,12 +173,27 @@ def _possibly(docs: DataFrame, ids: DataFrame, id_column: str, how: str) -> Data
 
 
 def drop_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", words_each: int = 5, percent: int = 80) -> DataFrame:
-    """The documents that ``near_duplicates`` keeps, with all their columns. Only possible copies are shuffled to be told apart."""
-    copies = near_duplicates(docs, id_column, text_column, words_each, percent).where(~F.col("kept"))
-    copies = materialize(copies.select(F.col(id_column).alias("id")).distinct(), "copies")
-    surely = _possibly(docs, copies, id_column, "left_anti")
-    maybe = _possibly(docs, copies, id_column, "left_semi")
-    return surely.union(maybe.join(copies, F.col(id_column).cast("long") == copies["id"], "left_anti"))
+    """One document of each group of near-duplicates, with all its columns.
+
+    That is the one with the smallest id. Rows are told apart by id and shingles: of
+    rows with equal ids, copies go and different texts stay, and of identical rows
+    one stays. Documents without words or id are all kept. Only rows whose id
+    has a copy somewhere are shuffled.
+    """
+    grouped = materialize(_group(docs, id_column, text_column, words_each, percent), "grouped")
+    copies = grouped.where("set_key is not null and (id <> best.id or set_key <> best.set_key)").select("id")
+    twins = grouped.where("n_rows > 1 and id = best.id and set_key = best.set_key").groupBy("id", "set_key").agg(F.count("*").alias("n")).where("n > 1").select("id")
+    unsure = materialize(copies.union(twins).distinct(), "copies")
+    kept = grouped.join(unsure, "id", "left_semi").where("id = best.id and set_key = best.set_key").select("id", "set_key").distinct()
+
+    own_id = F.col(id_column).cast("long")
+    maybe = _possibly(docs, unsure, id_column, "left_semi")
+    sure = _possibly(docs, unsure, id_column, "left_anti").union(maybe.join(unsure, own_id == unsure["id"], "left_anti"))
+    rows = maybe.join(unsure, own_id == unsure["id"], "left_semi").select(F.struct(*map(quoted, docs.columns)).alias("row"), F.col(text_column).alias("text"))
+    rows = rows.mapInArrow(lambda batches: _keyed(batches, words_each), StructType([rows.schema["row"], StructField("set_key", BinaryType())]))
+    rows = rows.withColumn("id", F.col("row")[id_column].cast("long"))
+    best = rows.join(kept, ["id", "set_key"], "left_semi").dropDuplicates(["id", "set_key"])
+    return sure.union(best.select("row").union(rows.where("set_key is null").select("row")).select("row.*"))
 
 
 def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", words_each: int = 5, percent: int = 80) -> DataFrame:
@@ -174,26 +202,35 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     Returns one row per input row: the id, ``n_shingles``, ``component_id`` (the
     smallest id of its group) and ``kept`` (whether it is that document). Texts
     that are null or have no word stand alone. Rows with a null id have a null
-    component and are kept. Repeated rows with one id get the same result. Other
-    columns are ignored, whatever their names.
+    component and are kept. Rows with one id are grouped each by its own text.
+    Other columns are ignored, whatever their names.
     """
+    component = F.coalesce("best.id", "id")
+    out = _group(docs, id_column, text_column, words_each, percent)
+    return out.select(F.col("id").alias(id_column), "n_shingles", component.alias("component_id"), F.coalesce(F.col("id") == component, F.lit(True)).alias("kept"))
+
+
+def _group(docs: DataFrame, id_column: str, text_column: str, words_each: int, percent: int) -> DataFrame:
+    """Each row's id, n_shingles and set_key, the number of rows with that set, and id and set_key of the ``best`` row of its group."""
     texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
     sketches = materialize(texts.mapInArrow(lambda rows: _sketches(rows, words_each), "id long, n_shingles long, set_key binary, bands array<long>, marks array<long>"), "sketches")
-    classes = sketches.where("set_key is not null").groupBy("set_key").agg(F.min("id").alias("node"), F.min_by("bands", "id").alias("bands"), F.min_by("marks", "id").alias("marks"))
-    classes = materialize(classes, "classes")
+    classes = sketches.where("set_key is not null").groupBy("set_key").agg(F.min("id").alias("id"), F.count("*").alias("n_rows"), F.min_by("bands", "id").alias("bands"), F.min_by("marks", "id").alias("marks"))
+    classes = materialize(classes.withColumn("node", F.monotonically_increasing_id()), "classes")  # written once, so these numbers stay
 
     buckets = classes.select("node", F.explode("bands").alias("bucket"))
     shared = buckets.groupBy("bucket").agg(F.count("*").alias("n_members")).where("n_members > 1")
     members = materialize(buckets.join(shared, "bucket"), "members")
-    candidates = materialize(members.select(F.col("node").alias("id")).distinct(), "candidates")
-    found = _possibly(texts, candidates, "id", "left_semi").join(candidates, "id", "left_semi").mapInArrow(lambda rows: _sets(rows, words_each), "node long, shingles array<long>")
-    sets = materialize(found.dropDuplicates(["node"]), "sets")
+    candidates = materialize(classes.select("id", "set_key", "node").join(members.select("node").distinct(), "node", "left_semi"), "candidates")
+    found = _possibly(texts, candidates, "id", "left_semi").join(candidates, "id", "left_semi").mapInArrow(lambda rows: _sets(rows, words_each), "set_key binary, shingles array<long>")
+    sets = materialize(found.dropDuplicates(["set_key"]).join(candidates.select("set_key", "node"), "set_key").select("node", "shingles"), "sets")
 
     links = materialize(_confirm(_pivot_pairs(members), sets, percent), "links")
     open_pairs = _open_pairs(members, classes, sets, connected_components(links), percent)
-    groups = connected_components(links.union(_confirm(open_pairs, sets, percent)))
-
-    named = classes.select("set_key", "node").join(groups, "node", "left").select("set_key", F.coalesce("component", "node").alias("component"))
-    component = F.coalesce("component", "id")
-    out = sketches.select("id", "n_shingles", "set_key").join(named, "set_key", "left")
-    return out.select(F.col("id").alias(id_column), "n_shingles", component.alias("component_id"), F.coalesce(F.col("id") == component, F.lit(True)).alias("kept"))
+    groups = materialize(connected_components(links.union(_confirm(open_pairs, sets, percent))), "groups")
+
+    own = F.struct("id", "set_key")
+    linked = classes.select("node", own.alias("own")).join(groups, "node")
+    best = linked.groupBy("component").agg(F.min("own").alias("best"))
+    best = linked.join(best, "component").select("node", "best")
+    named = classes.select("set_key", "n_rows", "node", own.alias("own")).join(best, "node", "left").select("set_key", "n_rows", F.coalesce("best", "own").alias("best"))
+    return sketches.select("id", "n_shingles", "set_key").join(named, "set_key", "left")

@@ -13,15 +13,14 @@ are therefore kept on any host.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
-from curato.llm.batches import small_batches
 from curato.llm.shingles import windows
+from curato.sources.raw import quoted
 from curato.sources.storage import materialize
 
 SYMBOLS = b"#*$%&|<>"
@@ -55,10 +54,10 @@ def measure(text: str | None) -> tuple[int, ...]:
     return len(words), len(text or "") - n_space, len(data) - len(data.translate(None, SYMBOLS)), len(lines), len(lines) - len(set(lines)), repeated
 
 
-def _measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in small_batches(batches):
-        rows = np.array([measure(text) for text in batch.column(2).to_pylist()], np.int64).reshape(-1, len(COUNTS))
-        yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), *map(pa.array, rows.T)], ["id", "host", *COUNTS])
+@F.arrow_udf(StructType([StructField(name, LongType()) for name in COUNTS]))
+def _measures(texts: pa.Array) -> pa.Array:
+    rows = np.array([measure(text.as_py()) for text in texts], np.int64).reshape(-1, len(COUNTS))
+    return pa.StructArray.from_arrays([*map(pa.array, rows.T)], COUNTS)
 
 
 def host_shares(measured: DataFrame) -> DataFrame:
@@ -73,16 +72,18 @@ def host_shares(measured: DataFrame) -> DataFrame:
     weight = max(mean * (1 - mean) / spread - 1, 1.0)
     shares = hosts.select("host", (F.col("n") + weight).alias("seen"), ((F.col("failed") + mean * weight) / (F.col("n") + weight)).alias("host_share"))
     deviation = F.sqrt(F.col("host_share") * (1 - F.col("host_share")) / (F.col("seen") + 1))
-    return shares.select("host", "host_share", (F.col("host_share") - WORSE_BY * deviation > mean).alias("worse"))
+    # written, so that Spark knows its size and need not shuffle documents by host to join it
+    return materialize(shares.select("host", "host_share", (F.col("host_share") - WORSE_BY * deviation > mean).alias("worse")), "host-shares")
 
 
-def _with_measures(texts: DataFrame) -> DataFrame:
-    """Measures of the texts (id, host, text), and which limits they break."""
-    schema = f"id {texts.schema['id'].dataType.simpleString()}, host {dict(texts.dtypes)['host']}, " + ", ".join(f"{c} long" for c in COUNTS)
+def _with_measures(rows: DataFrame, text: Column) -> DataFrame:
+    """The columns id and host with the measures of a text, and which limits it breaks. Only the text goes to Python."""
     symbols = F.col("n_symbols") / F.greatest("n_words", F.lit(1))
     dup_lines = F.col("n_dup_lines") / F.greatest("n_lines", F.lit(1))
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
-    return texts.mapInArrow(_measured, schema).withColumns(
+    # not deterministic, so that Spark doesn't measure once for a filter and again for its result
+    measured = rows.select("id", "host", _measures.asNondeterministic()(text).alias("measures")).select("id", "host", "measures.*")
+    return measured.withColumns(
         {
             "base_failed": failed,
             "beyond_strict": (symbols > STRICT_SYMBOLS) | (dup_lines > STRICT_DUP_LINES),
@@ -99,7 +100,7 @@ def judge_documents(docs: DataFrame, id_column: str = "doc_id", text_column: str
     are ignored, whatever their names.
     """
     texts = docs.select(F.col(id_column).alias("id"), F.col(host_column).alias("host"), F.col(text_column).alias("text"))
-    measured = materialize(_with_measures(texts), "measured")
+    measured = materialize(_with_measures(texts, F.col("text")), "measured")
     return _verdicts(measured, host_shares(measured), id_column)
 
 
@@ -115,7 +116,7 @@ def keep_good_documents(docs: DataFrame, text_column: str = "text", host_column:
     Texts are measured twice, once for the hosts and once for the verdicts,
     rather than shuffled to meet their verdicts.
     """
-    host, text = F.col(host_column).alias("host"), F.col(text_column).alias("text")
-    shares = host_shares(materialize(_with_measures(docs.select(F.lit(0).alias("id"), host, text)), "measured"))
-    whole = docs.select(F.struct(*docs.columns).alias("id"), host, text)
-    return _verdicts(_with_measures(whole), shares, "row").where("kept").select("row.*")
+    rows = docs.select(F.struct(*map(quoted, docs.columns)).alias("id"), F.col(host_column).alias("host"))
+    text = F.col("id")[text_column]
+    shares = host_shares(materialize(_with_measures(rows, text).drop("id"), "measured"))
+    return _verdicts(_with_measures(rows, text), shares, "row").where("kept").select("row.*")

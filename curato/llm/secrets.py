@@ -28,6 +28,8 @@ SAMPLE_DOCUMENTS = 500
 #: Random strings must be this much likelier, as a natural logarithm.
 MIN_RATIO = 12.0
 CODES = 128
+#: Matches that are placed together.
+RUN_MATCHES = 128
 
 
 def labelled_samples(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", n_documents: int = SAMPLE_DOCUMENTS) -> DataFrame:
@@ -79,7 +81,10 @@ def _placed(text: Column, pattern: str, group: int, least: int) -> Column:
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     counted = found if group == 0 else F.regexp_extract_all(text, F.lit(pattern), F.lit(group))
     steps = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), found.alias("found"), counted.alias("counted"))
-    empty = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,end:int,string:string>>").alias("spans"))
+    # Adding to an array copies it, so places are counted within short runs of matches, then the runs are put one after another.
+    n_runs = F.ceil(F.size(steps) / RUN_MATCHES).cast("int")
+    runs = F.transform(F.sequence(F.lit(0), n_runs - 1), lambda i: F.slice(steps, i * RUN_MATCHES + 1, RUN_MATCHES))
+    spans = "array<struct<start:int,end:int,string:string>>"
 
     def add(state: Column, step: Column) -> Column:
         start = state["at"] + F.length(step["gap"])
@@ -87,7 +92,17 @@ def _placed(text: Column, pattern: str, group: int, least: int) -> Column:
         span = F.struct(start.alias("start"), end.alias("end"), step["counted"].alias("string"))
         return F.struct(end.alias("at"), F.concat(state["spans"], F.array(span)).alias("spans"))
 
-    return F.filter(F.aggregate(steps, empty, add, lambda state: state["spans"]), lambda s: F.length(s["string"]) >= least)
+    placed = F.transform(runs, lambda run: F.aggregate(run, F.struct(F.lit(0).alias("at"), F.array().cast(spans).alias("spans")), add))
+
+    def shift(state: Column, run: Column) -> Column:
+        return F.struct((state["at"] + run["at"]).alias("at"), F.concat(state["starts"], F.array(state["at"])).alias("starts"))
+
+    starts = F.aggregate(placed, F.struct(F.lit(0).alias("at"), F.array().cast("array<int>").alias("starts")), shift, lambda state: state["starts"])
+    moved = F.transform(
+        F.arrays_zip(placed.alias("run"), starts.alias("start")),
+        lambda x: F.transform(x["run"]["spans"], lambda s: F.struct((s["start"] + x["start"]).alias("start"), (s["end"] + x["start"]).alias("end"), s["string"].alias("string"))),
+    )
+    return F.filter(F.flatten(moved), lambda s: F.length(s["string"]) >= least)
 
 
 def _named(spans: Column, kind: str) -> Column:

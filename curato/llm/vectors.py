@@ -39,11 +39,13 @@ def quantise(unit: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 def links_between(left: np.ndarray, right: np.ndarray, threshold: float) -> list[tuple[np.ndarray, np.ndarray]]:
     """Row numbers of the pairs of unit vectors with a product of at least ``threshold``, strip by strip."""
     (a, scale_a, lost_a), (b, scale_b, lost_b) = quantise(left), quantise(right)
-    wide = b.T.astype(np.float32)  # sums of int8 products stay exact in float32 up to a thousand dimensions
+    wide = b.T.astype(np.float32)
     out = []
     for at in range(0, len(left), STRIP_ROWS):
         strip = slice(at, at + STRIP_ROWS)
-        product = (a[strip].astype(np.float32) @ wide) * scale_a[strip, None] * scale_b
+        # sums of int8 products are exact in float32 up to a thousand dimensions
+        whole = sum((a[strip, k : k + 1000].astype(np.float32) @ wide[k : k + 1000]).astype(np.float64) for k in range(0, a.shape[1], 1000))
+        product = whole * scale_a[strip, None] * scale_b
         # |u.v - u'.v'| <= |u - u'| |v| + |u'| |v - v'|, and |u'| <= 1 + |u - u'|
         bound = lost_a[strip, None] + (1 + lost_a[strip, None]) * lost_b + SLACK
         i, j = np.nonzero(product + bound >= threshold)
@@ -115,8 +117,8 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.95, id_colum
     usable &= F.col("id").isNotNull()
     rows = rows.withColumn("vector", F.when(usable, F.transform("vector", lambda x: x + F.lit(0.0)))).withColumn("key", F.when(usable, F.sha2(F.to_binary(F.to_json("vector"), F.lit("utf-8")), 256)))
     rows = materialize(rows, "vectors")
-    classes = rows.where("key is not null").groupBy("key").agg(F.min("id").alias("node"), F.count("*").alias("copies"), F.min_by("vector", "id").alias("vector"))
-    classes = materialize(classes, "classes")
+    classes = rows.where("key is not null").groupBy("key").agg(F.min("id").alias("id"), F.count("*").alias("copies"), F.min_by("vector", "id").alias("vector"))
+    classes = materialize(classes.withColumn("node", F.monotonically_increasing_id()), "classes")  # written once, so these numbers stay
     n_blocks = max(1, -(-classes.count() // BLOCK_ROWS))
 
     block = F.pmod(F.xxhash64("node"), F.lit(n_blocks))
@@ -126,10 +128,12 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.95, id_colum
     found = dealt.groupBy("width", "tile_a", "tile_b").applyInPandas(lambda tile: _tile(tile, threshold), "node long, weight long, parent long")
     found = materialize(found, "links")
     weights = found.groupBy("node").agg(F.sum("weight").alias("weight"))
-    groups = connected_components(found.where("node <> parent").select(F.col("node").alias("a"), F.col("parent").alias("b")))
+    groups = materialize(connected_components(found.where("node <> parent").select(F.col("node").alias("a"), F.col("parent").alias("b"))), "groups")
+    smallest = groups.join(classes.select("node", "id"), "node").groupBy("component").agg(F.min("id").alias("smallest"))
+    groups = groups.join(smallest, "component").select("node", "smallest")
 
-    named = classes.join(weights, "node", "left").join(groups, "node", "left")
-    named = named.select("key", (F.coalesce("weight", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component", "node").alias("component"))
+    named = classes.drop("vector").join(weights, "node", "left").join(groups, "node", "left")
+    named = named.select("key", (F.coalesce("weight", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("smallest", "id").alias("component"))
     out = rows.select("id", "key").join(named, "key", "left")
     component = F.coalesce("component", "id")
     kept = F.coalesce(F.col("id") == component, F.lit(True))

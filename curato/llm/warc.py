@@ -27,6 +27,8 @@ INDEX = "page_id long, url string, digest string, record_type string, file strin
 RECORDS = "page_id long, url string, record_type string, refers_to long, payload_bytes long, payload_digest string, payload binary"
 #: Ranges this close are read at once, up to the given size.
 MAX_GAP, MAX_READ = 64_000, 8_000_000
+#: Archive bytes that one task reads.
+TASK_BYTES = 4_000_000
 
 
 def open_store(folder: str) -> tuple[fs.FileSystem, str]:
@@ -109,7 +111,7 @@ def parse_record(data: bytes) -> dict:
     fields = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
     http, _, payload = rest[: int(fields["Content-Length"])].partition(b"\r\n\r\n")
     revisit = fields["WARC-Type"] == "revisit"
-    number = re.search(r"\d+|$", fields.get("WARC-Refers-To", ""))[0]
+    number = re.search(r"-?\d+|$", fields.get("WARC-Refers-To", ""))[0]
     return {
         "record_type": fields["WARC-Type"],
         "refers_to": int(number) if number else None,
@@ -134,5 +136,7 @@ def read_records(index: DataFrame, folder: str, with_payload: bool = True) -> Da
                 rows.append((entry["page_id"], entry["url"], *(record[k] for k in ("record_type", "refers_to", "payload_bytes", "payload_digest")), record["payload"] if with_payload else None))
             yield _batch(rows, [x.split()[0] for x in RECORDS.split(", ")], [pa.int64(), pa.string(), pa.string(), pa.int64(), pa.int64(), pa.string(), pa.binary()])
 
-    ordered = index.select("page_id", "url", "file", "offset", "length").repartitionByRange("file", "offset").sortWithinPartitions("file", "offset")
+    # by the bytes to read; the index alone is so small that Spark would deal it to a few tasks
+    tasks = -(-(index.agg(F.sum("length")).first()[0] or 1) // TASK_BYTES)
+    ordered = index.select("page_id", "url", "file", "offset", "length").repartitionByRange(tasks, "file", "offset").sortWithinPartitions("file", "offset")
     return ordered.mapInArrow(read, RECORDS)

@@ -60,6 +60,18 @@ def test_near_duplicates_equal_brute_force(docs, texts):
     assert {r["doc_id"] for r in kept.collect()} == {i for i, r in got.items() if r["kept"]}
 
 
+def test_rows_with_one_id_are_told_apart_by_text(spark):
+    draw = random.Random(9)
+    first, second, third = (" ".join(f"w{draw.randrange(500)}" for _ in range(80)) for _ in range(3))
+    near = second + " end"
+    rows = [(5, first, 1), (5, second, 2), (6, near, 3), (7, third, 4), (7, third, 5), (8, first, 6), (6, "", 7), (6, None, 8), (None, first, 9)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, row long")
+    got = sorted((r["doc_id"], r["component_id"]) for r in near_dedup.near_duplicates(docs).where("doc_id is not null").collect())
+    assert got == [(5, 5), (5, 5), (6, 5), (6, 6), (6, 6), (7, 7), (7, 7), (8, 5)]
+    kept = {r["row"] for r in near_dedup.drop_copies(docs).collect()}
+    assert kept - {4, 5} == {1, 2, 7, 8, 9} and len(kept & {4, 5}) == 1
+
+
 def test_quality_measures_and_hosts(docs, texts):
     got = {r["doc_id"]: r for r in quality.judge_documents(docs).collect()}
     for i, text in enumerate(texts):
@@ -104,6 +116,24 @@ def test_secrets_are_found_and_redacted(spark):
     assert got[4]["secrets"] == got[5]["secrets"] == got[6]["secrets"] == []
 
 
+def test_secret_patterns_equal_python_and_scale(spark):
+    draw = random.Random(6)
+    parts = ["token=", "api-key", "api_key", "Secret", '" : "', " = ", "AKIA", "ABCDEFGH1234", "0123456789abcdef", "é🙂", " ", "\n", "pass", "password", ":", "x_y-z.w+"]
+    texts = ["".join(draw.choice(parts) for _ in range(draw.randrange(40))) for _ in range(300)]
+    texts += ["é password=abcdef\n" * 5000, None, ""]  # made-up passwords
+    docs = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string").withColumns({"secrets": F.lit("clash"), "kind": F.lit(1)})
+    ratios = secrets.fit_ratios(spark.createDataFrame([], "string string, is_random boolean"))
+    found = {r["doc_id"]: r["secrets"] for r in secrets.scan_secrets(docs, ratios).collect()}
+    patterns = {
+        "assign": (re.compile(r"""(?:(?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""), 1, 6),
+        "access": (re.compile("AKIA[A-Z0-9]+"), 0, 20),
+        "hex": (re.compile("[0-9a-f]+"), 0, 24),
+    }
+    for i, text in enumerate(texts):
+        want = [(m.start(), rank, m.end(), kind) for rank, (kind, (p, group, least)) in enumerate(patterns.items()) for m in p.finditer(text or "") if len(m[group]) >= least]
+        assert [tuple(s) for s in found[i] if s["kind"] != "random"] == sorted(want)
+
+
 def test_encoding_equals_the_tokenizer_library(docs, texts):
     library = Tokenizer.from_file(BYTES)
     got = {r["doc_id"]: r for r in bpe.encode_documents(docs, BYTES).collect()}
@@ -144,13 +174,19 @@ def test_vectors_equal_brute_force(spark):
     assert [got[i]["component_id"] for i in range(len(rows) + 5)] == components(len(rows) + 5, links)
 
 
+def test_vectors_with_one_id_are_told_apart(spark):
+    rows = [(1, [1.0, 0.0]), (2, [0.99, 0.05]), (2, [0.0, 1.0]), (-3, [0.99, 0.04])]
+    got = vectors.near_duplicate_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
+    assert sorted((r["vec_id"], r["n_links"], r["component_id"]) for r in got) == [(-3, 2, -3), (1, 2, -3), (2, 0, 2), (2, 2, -3)]
+
+
 def test_archives_give_back_every_page(spark, tmp_path):
-    pages = [(1, "http://a/1", "x"), (2, "http://a/ 2", "same é"), (3, None, "same é"), (4, "http://b", None), (5, "http://b", ""), (None, None, "x")]
+    pages = [(1, "http://a/1", "x"), (2, "http://a/ 2", "same é"), (3, None, "same é"), (4, "http://b", None), (5, "http://b", ""), (None, None, "x"), (-5, None, "z"), (-6, None, "z")]
     table = spark.createDataFrame(pages, "page_id long, url string, html string")
     folder = f"file://{tmp_path}/archives"
     index = spark.createDataFrame(warc.write_archives(table, folder).collect(), warc.INDEX)
     got = {r["page_id"]: r for r in warc.read_records(index, folder).collect()}
-    assert {i: (r["record_type"], r["refers_to"]) for i, r in got.items()} == {1: ("response", None), 2: ("revisit", 3), 3: ("response", None), 4: ("revisit", 5), 5: ("response", None), None: ("response", None)}
+    assert {i: (r["record_type"], r["refers_to"]) for i, r in got.items()} == {1: ("response", None), 2: ("revisit", 3), 3: ("response", None), 4: ("revisit", 5), 5: ("response", None), None: ("response", None), -5: ("response", None), -6: ("revisit", -5)}
     assert bytes(got[3]["payload"]).decode() == "same é"
     assert got[2]["payload_digest"] == base64.b32encode(hashlib.sha1("same é".encode()).digest()).decode() and got[2]["payload_bytes"] == 7
 
