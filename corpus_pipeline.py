@@ -28,7 +28,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 def redact_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """All documents, secrets in their texts replaced by a mark."""
     ratios = secrets.fit_ratios(secrets.labelled_samples(docs))
-    found = docs.withColumn("text", F.when(F.col("text").isNotNull(), secrets.redact(F.col("text"), secrets.secret_spans(F.col("text"), ratios))))
+    spans = "_spans"  # a column of its own, so that texts are scanned once
+    found = docs.withColumn(spans, secrets.secret_spans(F.col("text"), ratios))
+    found = found.withColumn("text", F.when(F.col("text").isNotNull(), secrets.redact(F.col("text"), F.col(spans))))
     return found.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 

@@ -9,9 +9,11 @@ sorted in one task, as a ``row_number`` window would do.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from curato.sources.raw import quoted
+
 
 def drop_null_keys(df: DataFrame, key: str) -> DataFrame:
     """Drop rows whose key is null."""
@@ -57,3 +59,16 @@ def dedupe_by_key(df: DataFrame, key: str, order: list[str], count_as: str | Non
     if key not in df.columns:
         return drop_exact_duplicates(df, [c for c in df.columns if c not in order], order)
     return keep_first(drop_null_keys(df, key), [key], order, count_as)
+
+
+def row_fingerprint(df: DataFrame, cols: list[str]) -> list[Column]:
+    """Two 64-bit hashes that only equal rows share, nulls being equal.
+
+    Grouping by them instead of the columns keeps wide rows out of the shuffle.
+    Among a trillion different rows the chance of a wrong match is below 10^-14.
+    """
+    types = dict(df.dtypes)
+    # hashing skips nulls, so where they are is hashed as well; adding 0 makes -0 the same as 0
+    values = [F.col(quoted(c)) + 0.0 if types[c] in ("double", "float") else F.col(quoted(c)) for c in cols]
+    parts = [F.array(*(value.isNull() for value in values)), *values]
+    return [F.xxhash64(*parts).alias("_hash_a"), F.xxhash64(F.lit("b"), *parts).alias("_hash_b")]

@@ -10,12 +10,13 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from curato.functions.dates import DEFAULT_AS_OF, age_years
 from curato.functions.numbers import round_half_even
 from curato.operators.relate import lookup_join
+from curato.sources.storage import materialize
 
 # Age bands, left-closed [lower, upper), then the label for anything else.
 AGE_BANDS = [
@@ -123,28 +124,48 @@ def apply_standard_scaler(df: DataFrame, params: dict[str, ScaleParams], suffix:
     return df.withColumns(scaled_columns(params, suffix))
 
 
-MAX_LABELS = 10_000
+#: Columns with at most this many values are coded by a literal list, others by a table of codes; the codes are the same.
+LISTED_LABELS = 1_000
 
 
-def fit_label_codes(df: DataFrame, cols: list[str] = LABEL_COLUMNS, missing: str = UNKNOWN, max_labels: int = MAX_LABELS) -> dict[str, list[str]]:
-    """Sorted distinct values (code point order) per column, nulls read as ``missing``."""
+def number_sorted(values: DataFrame, column: str, out: str = "code") -> DataFrame:
+    """Distinct values with their 0-based place in sorted order.
+
+    Values are sorted by range over all tasks; a value's place is its row number
+    within its task plus the rows of the tasks before.
+    """
+    place = F.monotonically_increasing_id()  # the task's number in the upper bits, the row's in the lower 33
+    ordered = values.select(column).distinct().repartitionByRange(column).sortWithinPartitions(column)
+    ordered = materialize(ordered.withColumn("_place", place), "sorted-values").withColumn("_task", F.shiftright("_place", 33))
+    sizes = ordered.groupBy("_task").agg(F.count(F.lit(1)).alias("_n"))
+    before = F.sum("_n").over(Window.orderBy("_task").rowsBetween(Window.unboundedPreceding, -1))
+    offsets = sizes.select("_task", F.coalesce(before, F.lit(0)).alias("_before"))
+    code = F.col("_before") + F.col("_place").bitwiseAND(F.lit(2**33 - 1))
+    return ordered.join(F.broadcast(offsets), "_task").select(column, code.alias(out))
+
+
+def fit_label_codes(df: DataFrame, cols: list[str] = LABEL_COLUMNS, missing: str = UNKNOWN, listed: int = LISTED_LABELS) -> dict[str, list[str] | DataFrame]:
+    """Sorted distinct values (code point order) per column, nulls read as
+    ``missing``: a list, or a table (value, code) if there are more than ``listed``."""
     out = {}
     for c in [c for c in cols if c in df.columns]:
-        values = df.select(F.coalesce(F.col(c), F.lit(missing)).alias("v")).distinct().limit(max_labels + 1)
-        got = sorted(r.v for r in values.collect())
-        if len(got) > max_labels:
-            raise ValueError(f"{c} has more than {max_labels} distinct values; label codes need a category column")
-        out[c] = got
+        values = df.select(F.coalesce(F.col(c), F.lit(missing)).alias("value"))
+        got = sorted(r.value for r in values.distinct().limit(listed + 1).collect())
+        out[c] = got if len(got) <= listed else materialize(number_sorted(values, "value"), "label-codes")
     return out
 
 
-def apply_label_codes(df: DataFrame, codes: dict[str, list[str]], missing: str = UNKNOWN, suffix: str = "_encoded") -> DataFrame:
+def apply_label_codes(df: DataFrame, codes: dict[str, list[str] | DataFrame], missing: str = UNKNOWN, suffix: str = "_encoded") -> DataFrame:
     """``<c>_encoded``: the value's 0-based position among the fitted values."""
-    cols = {}
     for c, values in codes.items():
-        lookup = F.create_map(*[x for i, v in enumerate(values) for x in (F.lit(v), F.lit(i).cast("long"))])
-        cols[f"{c}{suffix}"] = lookup[F.coalesce(F.col(c), F.lit(missing))]
-    return df.withColumns(cols)
+        value = F.coalesce(F.col(c), F.lit(missing))
+        if isinstance(values, DataFrame):
+            table = values.select(F.col("value").alias("_label"), F.col("code").alias(f"{c}{suffix}"))
+            df = lookup_join(df.withColumn("_label", value), table, "_label").drop("_label")
+        else:
+            lookup = F.create_map(*[x for i, v in enumerate(values) for x in (F.lit(v), F.lit(i).cast("long"))])
+            df = df.withColumn(f"{c}{suffix}", lookup[value])
+    return df
 
 
 def fit_one_hot(df: DataFrame, cols: list[str] = ONE_HOT_COLUMNS, max_values: int = 15) -> dict[str, list[str]]:

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from curato.functions.dates import DEFAULT_AS_OF, DMY_SHAPE, ISO_SHAPE, age_years, parse_date
 from curato.functions.numbers import first_number, plain_number, plain_or_first_number, round_half_even
 from curato.functions.text import is_blank, normalize_category, strip
+from curato.operators.dedupe import row_fingerprint
 from curato.operators.quantiles import exact_quantiles
 from curato.sources.raw import FILE_ORDER, data_columns, quoted
 from curato.sources.storage import materialize
@@ -70,14 +71,14 @@ def _schema_columns(df: DataFrame, cols: list[str]) -> DataFrame:
 
 def table_profile(df: DataFrame, name: str, cols: list[str] | None = None) -> DataFrame:
     """Rows, data columns, null cells, duplicate rows (beyond the first copy,
-    nulls equal) and their percentages, in one grouped aggregate."""
+    nulls equal) and their percentages, in one aggregate over row fingerprints."""
     cols = cols if cols is not None else data_columns(df)
     names = [quoted(c) for c in cols]
     row_nulls = sum((F.col(c).isNull().cast("long") for c in names), F.lit(0).cast("long"))
-    groups = df.groupBy(*names).agg(F.count(F.lit(1)).alias("_k"))
+    groups = df.groupBy(*row_fingerprint(df, cols)).agg(F.count(F.lit(1)).alias("_k"), F.sum(row_nulls).alias("_nulls"))
     got = groups.agg(
         F.coalesce(F.sum("_k"), F.lit(0)).cast("long").alias("filas"),
-        F.coalesce(F.sum(F.col("_k") * row_nulls), F.lit(0)).cast("long").alias("nulos_totales"),
+        F.coalesce(F.sum("_nulls"), F.lit(0)).cast("long").alias("nulos_totales"),
         F.coalesce(F.sum(F.col("_k") - 1), F.lit(0)).cast("long").alias("duplicados"),
     )
     ncols = F.lit(len(cols))
@@ -161,7 +162,7 @@ def duplicate_profile(df: DataFrame, name: str, key: str | None = None, examples
     """Repeated full rows, repeated non-null keys and the first repeated keys in file order."""
     cols = data_columns(df)
     key = key or cols[0]
-    full = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_k")).agg(
+    full = df.groupBy(*row_fingerprint(df, cols)).agg(F.count(F.lit(1)).alias("_k")).agg(
         F.coalesce(F.sum("_k"), F.lit(0)).alias("filas"), F.coalesce(F.sum(F.col("_k") - 1), F.lit(0)).alias("filas_duplicadas")
     )
     per_key = (
@@ -191,9 +192,9 @@ def duplicate_profile(df: DataFrame, name: str, key: str | None = None, examples
 
 
 def _distinct_values(df: DataFrame) -> DataFrame:
-    """Distinct non-null (columna, valor) pairs of the data columns, with an edge-space flag."""
+    """Distinct non-null (columna, valor) pairs of the data columns with their counts, computed once."""
     long = long_values(df, data_columns(df)).where(F.col("valor").isNotNull())
-    return long.groupBy("columna", "valor").agg(F.count(F.lit(1)).alias("_k"))
+    return materialize(long.groupBy("columna", "valor").agg(F.count(F.lit(1)).alias("_k")), "value-counts")
 
 
 def category_profile(df: DataFrame, name: str) -> DataFrame:

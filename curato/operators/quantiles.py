@@ -136,7 +136,7 @@ def exact_quantiles(
                 aggs.append(F.percentile_approx(F.when(inside, x), [_clamp(r - delta), _clamp(r + delta)], accuracy))
                 readers.append((t, "narrow", 1))
             elif t.state == "collect":
-                aggs.append(F.array_sort(F.collect_list(F.when(inside, x))))
+                aggs.append(F.element_at(F.array_sort(F.collect_list(F.when(inside, x))), t.k - t.below + 1))
                 readers.append((t, "collect", 1))
             elif t.state == "split":
                 aggs += [F.count_if(x <= F.lit(t.lo)), F.min(F.when((x > F.lit(t.lo)) & (x <= F.lit(t.hi)), x))]
@@ -178,7 +178,7 @@ def exact_quantiles(
                     else:
                         t.state = "collect" if t.inside <= max_exact else "narrow"
             else:
-                t.value, t.state = got[0][t.k - t.below], "done"
+                t.value, t.state = got[0], "done"
 
     for i, n in enumerate(names):
         if counts[n] <= max_exact:

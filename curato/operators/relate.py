@@ -1,12 +1,11 @@
 """Joins between related tables: orphan removal, lookups, rollups and audits.
 
 Keys arrive as float-formatted text ('756.0', sometimes '756'), so related
-keys are compared as numbers. Joins whose left side may hold a very hot key
+keys are compared as numbers. Joins whose left side may hold very hot keys
 (the placeholder patient holds a tenth of all visits) go through
-``lookup_join``: a small right side is broadcast after its size is counted;
-otherwise hot left keys are found with a pre-aggregated count and joined
-against a broadcast of just their right rows, while the remaining keys take
-an ordinary shuffle join.
+``lookup_join``: a right side of few bytes is broadcast; otherwise the left rows
+of every key are spread over several tasks, and the right side, which has one
+row per key, is repeated for each of them.
 """
 
 from __future__ import annotations
@@ -15,20 +14,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curato.functions.numbers import numeric_key, round_half_even
+from curato.sources.raw import quoted
 
-# Right sides up to this many rows are broadcast (a few tens of MB for a lookup).
-BROADCAST_ROWS = 500_000
-# A left key with more rows than this is handled apart from the shuffle join.
-HOT_KEY_ROWS = 1_000_000
-# At most this many hot keys are split off (they are collected to the driver).
-MAX_HOT_KEYS = 10_000
+#: Right sides up to this size are broadcast.
+BROADCAST_BYTES = 64_000_000
+#: Tasks that share the left rows of one key.
+SALTS = 16
 
 
-def hot_keys(df: DataFrame, key: str, min_rows: int = HOT_KEY_ROWS, limit: int = MAX_HOT_KEYS) -> list:
-    """Non-null keys with more than ``min_rows`` rows (map-side pre-aggregated count)."""
-    counts = df.where(F.col(key).isNotNull()).groupBy(key).count()
-    hot = counts.where(F.col("count") > min_rows).orderBy(F.desc("count")).limit(limit)
-    return [r[0] for r in hot.collect()]
+def table_bytes(df: DataFrame, rows: int | None = None) -> int:
+    """The size of a table's values; known at once from ``rows`` if it has no text columns."""
+    texts = [c for c, kind in df.dtypes if kind == "string"]
+    if texts or rows is None:
+        got = df.agg(F.count(F.lit(1)), *(F.coalesce(F.sum(F.octet_length(quoted(c))), F.lit(0)) for c in texts)).first()
+        return got[0] * 16 * len(df.columns) + sum(got[1:])
+    return rows * 16 * len(df.columns)
 
 
 def lookup_join(
@@ -37,26 +37,20 @@ def lookup_join(
     on: str,
     how: str = "left",
     *,
-    broadcast_rows: int = BROADCAST_ROWS,
-    hot_key_rows: int = HOT_KEY_ROWS,
+    broadcast_bytes: int = BROADCAST_BYTES,
+    salts: int = SALTS,
     right_rows: int | None = None,
 ) -> DataFrame:
     """Join ``left`` to ``right`` on column ``on`` without letting a hot left key
     land whole in one task. ``how`` is one of left, inner, left_semi, left_anti.
 
-    ``right_rows`` is a known upper bound of the right side's rows; without it
-    the right side is counted."""
-    if right_rows is None:
-        right_rows = right.count()
-    if right_rows <= broadcast_rows:
+    The left side is computed once, however many keys are hot. ``right_rows`` is
+    a known upper bound of the right side's rows."""
+    if table_bytes(right, right_rows) <= broadcast_bytes:
         return left.join(F.broadcast(right), on, how)
-    hot = hot_keys(left, on, hot_key_rows)
-    if not hot:
-        return left.join(right, on, how)
-    is_hot = F.col(on).isin(hot)
-    hot_part = left.where(is_hot).join(F.broadcast(right.where(is_hot)), on, how)
-    cold_part = left.where(~is_hot | F.col(on).isNull()).join(right.where(~is_hot), on, how)
-    return hot_part.unionByName(cold_part)
+    spread = left.withColumn("_salt", F.pmod(F.xxhash64(*map(quoted, left.columns)), F.lit(salts)))
+    repeated = right.withColumn("_salt", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(salts - 1).cast("long"))))
+    return spread.join(repeated, [on, "_salt"], how).drop("_salt")
 
 
 def parent_keys(parent: DataFrame, pk: str) -> DataFrame:

@@ -17,6 +17,7 @@ from curato.operators import features as feat
 from curato.operators.dedupe import dedupe_by_key, drop_exact_duplicates, keep_first
 from curato.operators.impute import fit_fill_values, fit_iqr_fences, apply_iqr_fences
 from curato.operators.quantiles import approx_quantiles, exact_quantiles
+from curato.operators.profile import table_profile
 from curato.operators.relate import drop_orphans, lookup_join, orphan_report
 from curato.operators.standardize import split_quantity_unit, split_range
 
@@ -172,12 +173,36 @@ def test_lookup_join_splits_hot_keys(spark):
     left = spark.createDataFrame([(1.0, i) for i in range(300)] + [(2.0, 1), (None, 2), (3.0, 3)], "k double, i long")
     right = spark.createDataFrame([(1.0, "a"), (2.0, "b")], "k double, v string")
     plain = left.join(right, "k", "left")
-    split = lookup_join(left, right, "k", "left", broadcast_rows=0, hot_key_rows=100)
+    split = lookup_join(left, right, "k", "left", broadcast_bytes=0)
     assert sorted(map(tuple, split.select("k", "i", "v").collect()), key=str) == sorted(map(tuple, plain.select("k", "i", "v").collect()), key=str)
-    semi = lookup_join(left, right, "k", "left_semi", broadcast_rows=0, hot_key_rows=100)
+    semi = lookup_join(left, right, "k", "left_semi", broadcast_bytes=0)
     assert semi.count() == 301
 
 
+def test_a_salted_join_computes_its_left_side_once(spark):
+    left = spark.range(1000).selectExpr("id % 3 AS k", "id AS i")
+    joined = lookup_join(left, spark.createDataFrame([(1, "a")], "k long, v string"), "k", "left", broadcast_bytes=0)
+    plan = joined._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Range (0, 1000") == 1
+
+
+def test_any_number_of_labels_and_pivot_values(spark):
+    df = spark.range(100_000).select(F.when(F.col("id") > 0, F.concat(F.lit("é"), F.reverse(F.col("id").cast("string")))).alias("label"))
+    codes = feat.fit_label_codes(df, ["label"])
+    got = {r["label"]: r["label_encoded"] for r in feat.apply_label_codes(df, codes).collect()}
+    want = sorted([f"é{str(i)[::-1]}" for i in range(1, 100_000)] + ["Desconocido"])
+    assert got == {None if v == "Desconocido" else v: i for i, v in enumerate(want)}
+    pairs = spark.range(2000).selectExpr("CAST(id % 2 AS STRING) AS a", "CAST(id AS STRING) AS b", "CAST(id AS DOUBLE) AS v")
+    grid = agg.pivot_mean(pairs, "a", "b", "v", "m")
+    assert grid.count() == 4000 and grid.where("m > 0").count() == 1999
+
+
+def test_duplicates_by_fingerprint(spark):
+    rows = [(None, "a", 0.0), ("a", None, 0.0), ("a", None, -0.0), ("a", None, None), ("", "a", 0.0), ("a", None, 0.0)]
+    got = table_profile(spark.createDataFrame(rows, "x string, `y.z` string, v double"), "t").first()
+    assert (got["filas"], got["duplicados"], got["nulos_totales"]) == (6, 2, 6)
+
+
 def test_features_edge_cases(spark):
     df = spark.createDataFrame([(17.9,), (18.0,), (80.0,), (120.0,), (-1.0,), (None,)], "edad double")
     assert col_values(feat.bucketize(df), "grupo_etario") == ["Pediátrico", "Joven", "Longevo", "Desconocido", "Desconocido", "Desconocido"]
@@ -199,7 +224,7 @@ def test_features_edge_cases(spark):
 def test_entity_metrics_with_null_and_hot_key(spark):
     rows = [(1.0, "a", 10.0)] * 250 + [(2.0, "b", 1.0), (2.0, None, 2.0), (None, "c", 5.0)]
     df = spark.createDataFrame(rows, "id_paciente double, id_consulta string, costo_total double")
-    out = feat.entity_metrics(df, hot_key_rows=100, broadcast_rows=0)
+    out = feat.entity_metrics(df, broadcast_bytes=0)
     got = {(r.id_paciente, r.gasto_total_paciente, r.n_consultas_paciente, r.costo_promedio_consulta) for r in out.collect()}
     assert got == {(1.0, 2500.0, 250, 10.0), (2.0, 3.0, 1, 1.5), (None, None, None, None)}
 
