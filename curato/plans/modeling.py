@@ -11,13 +11,14 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curato.functions.numbers import round_half_even
+from curato.functions.numbers import numeric_key, round_half_even
 from curato.operators import aggregate as agg
 from curato.operators import features as feat
+from curato.operators.timeline import timeline
 from curato.plans.hospital import HospitalRun, exam_rollup as exam_rollup_of
 from curato.plans.hospital import prescription_rollup as prescription_rollup_of
 from curato.sources.layers import layer_store
-from curato.sources.raw import quoted
+from curato.sources.raw import FILE_ORDER, quoted
 from curato.sources.storage import output_dir
 
 ROW_ID = ["archivo", "fila"]
@@ -84,6 +85,17 @@ def patient_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return feat.entity_metrics(d).select(*ROW_ID, "id_paciente", "gasto_total_paciente", "n_consultas_paciente", "costo_promedio_consulta")
 
 
+def patient_visit_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each patient's clean visits in date order, with days since the visit before and spend so far, prescriptions included."""
+    run = HospitalRun(spark, data_dir)
+    visits = run.visits.table.withColumns({"_visit": numeric_key("id_consulta"), "id_paciente": numeric_key("id_paciente")})
+    spent = prescription_rollup_of(run.prescriptions.table).select(F.col("id_consulta").alias("_visit"), "costo_medicamentos")
+    total = F.coalesce("costo", F.lit(0.0)) + F.coalesce("costo_medicamentos", F.lit(0.0))
+    rows = visits.join(spent, "_visit", "left").select("id_paciente", *FILE_ORDER, "id_consulta", "fecha", total.alias("gasto"))
+    placed = timeline(rows, "id_paciente", "fecha", "gasto", FILE_ORDER)
+    return placed.select("id_paciente", F.col("position").alias("orden"), "archivo", "fila", "id_consulta", "fecha", F.col("days").alias("dias_desde_anterior"), "gasto", F.col("running").alias("gasto_acumulado"))
+
+
 def pivot_cost_specialty_insurer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean total cost for every specialty and insurer pair, empty pairs as 0."""
     d = HospitalRun(spark, data_dir).derived
