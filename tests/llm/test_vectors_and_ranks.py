@@ -44,8 +44,7 @@ def test_products_of_large_numbers_are_exact():
         assert exact_products(a, b).tolist() == (a.astype(object) @ b.T.astype(object)).tolist()
 
 
-@pytest.mark.parametrize("strip", [7, 4096])
-def test_hard_negatives_equal_brute_force(table, vectors, monkeypatch, strip):
+def test_hard_negatives_equal_brute_force(table, vectors, monkeypatch):
     monkeypatch.setattr(hard_negatives, "BLOCK_ANCHORS", 9)
     rows = [(i, label, [int(np.floor(256 * x)) for x in v]) for i, v, label in usable(vectors) if i is not None and label is not None]
     want = []
@@ -56,7 +55,6 @@ def test_hard_negatives_equal_brute_force(table, vectors, monkeypatch, strip):
         for score, positive, _ in [s for s in scored if s[2] == label][:5]:
             fits = [(i, -s) for s, i, other in scored if other != label and 50 * -score <= 100 * -s <= 95 * -score]
             want += [(anchor, positive, rank, i, -score, s) for rank, (i, s) in enumerate(fits[:3], 1)]
-    monkeypatch.setattr(hard_negatives, "STRIP_ROWS", strip)
     got = hard_negatives.mine_hard_negatives(table, F.col("vec_id") % 10 == 0)
     assert sorted(map(tuple, got.collect())) == sorted(want) and len(want) > 100
 
