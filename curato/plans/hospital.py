@@ -117,6 +117,12 @@ def _standardize(name: str, df: DataFrame) -> DataFrame:
     return standardize_numbers(out, NUMERIC_COLUMNS[name])
 
 
+def clean_cells(name: str, raw: DataFrame) -> DataFrame:
+    """The steps of cleaning that need one row only: no row is dropped and no number filled."""
+    labels = {c: FILL_LABELS[c] for c in LABELS_BY_TABLE[name] if c in raw.columns}
+    return scrub_text(fill_labels(_standardize(name, raw), labels))
+
+
 def clean_table(
     name: str,
     raw: DataFrame,
