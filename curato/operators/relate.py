@@ -3,9 +3,11 @@
 Keys arrive as float-formatted text ('756.0', sometimes '756'), so related
 keys are compared as numbers. Joins whose left side may hold very hot keys
 (the placeholder patient holds a tenth of all visits) go through
-``lookup_join``: a right side of few bytes is broadcast; otherwise the left rows
-of every key are spread over several tasks, and the right side, which has one
-row per key, is repeated for each of them.
+``lookup_join``: a right side of few bytes is broadcast; otherwise both sides are
+shuffled and the left rows of a hot key go to several tasks.
+
+Larger joins ask for a merge join. Left to itself, Spark judges a table by its
+compressed files and broadcasts millions of keys, which the driver must hold.
 """
 
 from __future__ import annotations
@@ -17,7 +19,7 @@ from curato.functions.numbers import numeric_key, round_half_even
 from curato.sources.raw import quoted
 
 #: Right sides up to this size are broadcast.
-BROADCAST_BYTES = 64_000_000
+BROADCAST_BYTES = 16_000_000
 #: Tasks that share the left rows of one key.
 SALTS = 16
 
@@ -44,13 +46,18 @@ def lookup_join(
     """Join ``left`` to ``right`` on column ``on`` without letting a hot left key
     land whole in one task. ``how`` is one of left, inner, left_semi, left_anti.
 
-    The left side is computed once, however many keys are hot. ``right_rows`` is
-    a known upper bound of the right side's rows."""
+    The left side is computed once, however many keys are hot: its rows are spread
+    over ``salts`` tasks a key, and the right side is repeated for each. With one
+    salt nothing is repeated; adaptive execution then splits hot keys, unless the
+    right side is already grouped by the key. ``right_rows`` is a known upper bound
+    of the right side's rows."""
     if table_bytes(right, right_rows) <= broadcast_bytes:
         return left.join(F.broadcast(right), on, how)
+    if salts == 1:
+        return left.join(right.hint("merge"), on, how)
     spread = left.withColumn("_salt", F.pmod(F.xxhash64(*map(quoted, left.columns)), F.lit(salts)))
     repeated = right.withColumn("_salt", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(salts - 1).cast("long"))))
-    return spread.join(repeated, [on, "_salt"], how).drop("_salt")
+    return spread.join(repeated.hint("merge"), [on, "_salt"], how).drop("_salt")
 
 
 def parent_keys(parent: DataFrame, pk: str) -> DataFrame:
@@ -62,7 +69,8 @@ def drop_orphans(child: DataFrame, fk: str, parent: DataFrame, pk: str, **join_o
     """Keep child rows whose foreign key, read as a number, equals a parent key
     read the same way ('1' matches '1.0'). Null and unreadable keys are dropped."""
     keyed = child.withColumn("_key", numeric_key(fk))
-    return lookup_join(keyed, parent_keys(parent, pk), "_key", "left_semi", **join_opts).drop("_key")
+    keys = parent.select(numeric_key(pk).alias("_key")).where(F.col("_key").isNotNull())
+    return lookup_join(keyed, keys, "_key", "left_semi", **{"salts": 1, **join_opts}).drop("_key")
 
 
 def orphan_report(
@@ -81,7 +89,7 @@ def orphan_report(
         .agg(F.count(F.lit(1)).alias("_n"))
     )
     found = parent_keys(parent, pk).withColumn("_found", F.lit(True))
-    flagged = per_key.join(found, "_key", "left")
+    flagged = per_key.join(found.hint("merge"), "_key", "left")
     summary = flagged.agg(
         F.coalesce(F.sum("_n"), F.lit(0)).alias("fk_validas"),
         F.coalesce(F.sum(F.when(F.col("_found").isNull(), F.col("_n"))), F.lit(0)).alias("huerfanos"),
@@ -106,5 +114,5 @@ def orphan_report(
 
 def attach_rollup(df: DataFrame, rollup: DataFrame, on: str, metrics: list[str]) -> DataFrame:
     """Left-join a per-key rollup; rows without children get 0 in every metric."""
-    joined = df.join(rollup, on, "left")
+    joined = df.join(rollup.hint("merge"), on, "left")
     return joined.withColumns({m: F.coalesce(F.col(m), F.lit(0).cast(rollup.schema[m].dataType)) for m in metrics})

@@ -186,6 +186,17 @@ def test_a_salted_join_computes_its_left_side_once(spark):
     assert plan.count("Range (0, 1000") == 1
 
 
+@pytest.mark.parametrize("salts", [1, 16])
+def test_a_large_right_side_never_goes_to_the_driver(spark, tmp_path, salts):
+    # A column of repeats is tiny as a file, so Spark by itself would broadcast it.
+    spark.range(100_000).selectExpr("id % 10 AS k").write.parquet(f"{tmp_path}/right")
+    left, right = spark.range(10).withColumnRenamed("id", "k"), spark.read.parquet(f"{tmp_path}/right")
+    joined = lookup_join(left, right, "k", "left_semi", broadcast_bytes=0, salts=salts)
+    assert joined.count() == 10
+    plan = joined._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "BroadcastExchange" not in plan
+
+
 def test_any_number_of_labels_and_pivot_values(spark):
     df = spark.range(100_000).select(F.when(F.col("id") > 0, F.concat(F.lit("é"), F.reverse(F.col("id").cast("string")))).alias("label"))
     codes = feat.fit_label_codes(df, ["label"])
