@@ -29,7 +29,7 @@ def treatment_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     usable = (F.col("medicamento") != UNKNOWN) & (F.col("duracion_dias") > 0) & (F.col("duracion_dias") <= LONGEST_TREATMENT)
     # Equal prescriptions of a visit are counted before the join, so that a visit with very many stays small.
     given = run.prescriptions.table.where(usable).groupBy(numeric_key("id_consulta").alias("_visit"), "medicamento", F.ceil("duracion_dias").cast("int").alias("_days"))
-    periods = given.agg(F.count(F.lit(1)).alias("_count")).join(_visits(run.visits.table).where(F.col("fecha").isNotNull()), "_visit")
+    periods = given.agg(F.count(F.lit(1)).alias("_count")).join(_visits(run.visits.table).where(F.col("fecha").isNotNull()).hint("merge"), "_visit")
     periods = periods.withColumn("_last", F.date_add("fecha", F.col("_days") - 1))
     runs = covered_runs(periods, ["id_paciente", "medicamento"], "fecha", "_last", "_count")
     return runs.select(
