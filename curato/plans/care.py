@@ -58,7 +58,7 @@ def abnormal_exam_followup(spark: SparkSession, data_dir: str) -> DataFrame:
     exams = run.exams.table.where(value.isNotNull()).select(
         numeric_key("id_consulta").alias("_visit"), "tipo_examen", "fecha_examen", value.alias("resultado"), state.alias("estado"), *FILE_ORDER
     )
-    exams = lookup_join(exams, _visits(run.visits.table).drop("fecha"), "_visit", "left", right_rows=run.visits.rows)
+    exams = lookup_join(exams, _visits(run.visits.table).drop("fecha"), "_visit", "left", right_rows=run.visits.rows, salts=1)
 
     same = ["id_paciente", "tipo_examen"]
     dated = exams.where(F.col("fecha_examen").isNotNull() & (F.col("tipo_examen") != UNKNOWN))
