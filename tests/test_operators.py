@@ -18,7 +18,7 @@ from curato.operators.dedupe import dedupe_by_key, drop_exact_duplicates, keep_f
 from curato.operators.impute import fit_fill_values, fit_iqr_fences, apply_iqr_fences
 from curato.operators.quantiles import approx_quantiles, exact_quantiles
 from curato.operators.profile import table_profile
-from curato.operators.relate import drop_orphans, lookup_join, orphan_report
+from curato.operators.relate import drop_orphans, lookup_join, orphan_report, table_bytes
 from curato.operators.standardize import split_quantity_unit, split_range
 
 ORDER = ["cargado_en", "archivo", "fila"]
@@ -197,6 +197,12 @@ def test_a_large_right_side_never_goes_to_the_driver(spark, tmp_path, salts):
     assert "SortMergeJoin" in plan and "BroadcastExchange" not in plan
 
 
+def test_whole_rows_in_a_column_count_by_their_length(spark):
+    rows = spark.range(100).selectExpr("id", "struct(repeat('x', 1000) AS text, id AS number) AS row")
+    assert table_bytes(rows) > 100_000 and table_bytes(rows, 100) > 100_000
+    assert table_bytes(spark.range(100)) == table_bytes(spark.range(100), 100) == 1600
+
+
 def test_any_number_of_labels_and_pivot_values(spark):
     df = spark.range(100_000).select(F.when(F.col("id") > 0, F.concat(F.lit("é"), F.reverse(F.col("id").cast("string")))).alias("label"))
     codes = feat.fit_label_codes(df, ["label"])
