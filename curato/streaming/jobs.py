@@ -22,7 +22,7 @@ from curato.functions.dates import parse_date
 from curato.functions.numbers import money_number, numeric_key
 from curato.functions.text import normalize_category
 from curato.sources.raw import FILE_ORDER
-from curato.streaming.arrivals import read_arrivals, run_to_end
+from curato.streaming.arrivals import read_arrivals, run_to_end, state_on_disk
 from curato.streaming.batchlog import BatchLog
 
 
@@ -30,8 +30,23 @@ def _order() -> Column:
     return F.struct(*[F.col(c) for c in FILE_ORDER])
 
 
+def _log_updates(updates: DataFrame, log: BatchLog, checkpoint: str) -> None:
+    """Run a stateful stream over every available file and log the keys that each batch touched."""
+    with state_on_disk(updates.sparkSession):
+        query = (
+            updates.writeStream.outputMode("update")
+            .foreachBatch(lambda df, batch_id: log.write(df, batch_id))
+            .option("checkpointLocation", checkpoint)
+            .trigger(availableNow=True)
+            .start()
+        )
+        query.awaitTermination()
+    if query.exception() is not None:
+        raise RuntimeError(str(query.exception()))
+
+
 def stream_first_per_key(
-    spark: SparkSession, landing: str, schema: StructType, table: str, key: str, work: str, files_per_batch: int = 1
+    spark: SparkSession, landing: str, schema: StructType, table: str, key: str, work: str, files_per_batch: int | None = 1
 ) -> DataFrame:
     """First row (archivo, fila) per key text and the number of rows with that
     key, kept in Spark's streaming state store.
@@ -45,14 +60,7 @@ def stream_first_per_key(
         F.min_by(F.struct("archivo", "fila"), _order()).alias("_first"), F.count(F.lit(1)).alias("n_filas")
     )
     updates = state.select("clave", "_first.archivo", "_first.fila", "n_filas")
-    query = (
-        updates.writeStream.outputMode("update")
-        .foreachBatch(lambda df, batch_id: log.write(df, batch_id))
-        .option("checkpointLocation", f"{work}/checkpoint")
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+    _log_updates(updates, log, f"{work}/checkpoint")
     latest = log.read().groupBy("clave").agg(F.max_by(F.struct("archivo", "fila", "n_filas"), "batch_id").alias("_s"))
     # Each run writes the table anew, so a stopped run never leaves half of one.
     kept = f"{work}/runs/{uuid.uuid4().hex}/kept"
@@ -82,7 +90,7 @@ def stream_file_audit(
     date_cols: list[str],
     number_cols: list[str],
     work: str,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = 1,
 ) -> DataFrame:
     """One audit row per arriving file: rows, replayed lines, null keys, keys
     already seen, unparseable dates and numbers, and its load time.
@@ -152,7 +160,7 @@ def _first_rows(
     schema: StructType,
     key: str,
     work: str,
-    files_per_batch: int,
+    files_per_batch: int | None,
     keep: list[str] | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """Each key's first row in file order, and the names of all files that held a key.
@@ -170,23 +178,14 @@ def _first_rows(
         F.min_by(F.struct(*[F.col(c) for c in cols]), _order()).alias("_first"), F.collect_set("archivo").alias("_files")
     )
     updates = state.select(key, *[F.col("_first").getField(c).alias(c) for c in cols], "_files")
-    query = (
-        updates.writeStream.outputMode("update")
-        .foreachBatch(lambda df, batch_id: log.write(df, batch_id))
-        .option("checkpointLocation", f"{work}/checkpoint")
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise RuntimeError(str(query.exception()))
+    _log_updates(updates, log, f"{work}/checkpoint")
     rows = log.read()
     latest = rows.groupBy(key).agg(F.max_by(F.struct(*cols), "batch_id").alias("_row"))
     files = rows.select(F.explode("_files").alias("archivo")).distinct()
     return latest.select(key, "_row.*"), files
 
 
-def stream_monthly_specialty_cost(spark: SparkSession, landing: str, schema: StructType, work: str, files_per_batch: int = 1) -> DataFrame:
+def stream_monthly_specialty_cost(spark: SparkSession, landing: str, schema: StructType, work: str, files_per_batch: int | None = 1) -> DataFrame:
     """Visits and cost per year, month and specialty of the first row per visit
     key, updated as files arrive; a late visit updates its own month."""
     first, _ = _first_rows(spark, landing, schema, "id_consulta", work, files_per_batch, ["fecha", "especialidad", "costo"])
@@ -209,7 +208,7 @@ def stream_monthly_specialty_cost(spark: SparkSession, landing: str, schema: Str
 
 
 def stream_exam_orphans(
-    spark: SparkSession, exam_landing: str, exam_schema: StructType, visit_landing: str, visit_schema: StructType, work: str, files_per_batch: int = 1
+    spark: SparkSession, exam_landing: str, exam_schema: StructType, visit_landing: str, visit_schema: StructType, work: str, files_per_batch: int | None = 1
 ) -> DataFrame:
     """Per exam file, its distinct lines and those whose visit key (as a
     number) matches no visit of the whole visit stream. Exams are held as
@@ -244,7 +243,7 @@ def stream_exam_orphans(
     )
 
 
-def incremental_visit_upsert(spark: SparkSession, landing: str, schema: StructType, work: str, files_per_batch: int = 1) -> DataFrame:
+def incremental_visit_upsert(spark: SparkSession, landing: str, schema: StructType, work: str, files_per_batch: int | None = 1) -> DataFrame:
     """Merge arriving visit files into a standardised visit table, the first
     arrival per key text winning; applied files are recorded per batch."""
     out_cols = ["id_consulta", "id_paciente", "id_medico", "fecha", "especialidad", "diagnostico_principal", "diagnostico_secundario", "costo", "archivo", "fila", "cargado_en"]

@@ -11,7 +11,7 @@ import uuid
 
 import pytest
 
-from curato.streaming import jobs
+from curato.streaming import arrivals, jobs
 
 SCHEMA = (
     "id_consulta string, id_paciente string, id_medico string, fecha string, especialidad string, "
@@ -111,3 +111,22 @@ def test_file_audit(spark, schema, tmp_path):
         "consultas_202002_000.csv": (2, 0, 0, 1, 0, 0),
         "consultas_202003_000.csv": (2, 0, 0, 0, 1, 0),
     }
+
+
+def test_more_files_make_no_more_batches(spark, schema, tmp_path, monkeypatch):
+    monkeypatch.setattr(arrivals, "LEAST_FILES", 1)
+    provider = "spark.sql.streaming.stateStore.providerClass"
+    before, results = spark.conf.get(provider), []
+    for copies in (1, 4):
+        landing, work = tmp_path / f"landing{copies}", tmp_path / f"work{copies}"
+        land(spark, str(landing), list(FILES))
+        for i in range(1, copies):  # the same exports delivered again, as further files
+            for name in FILES:
+                again = landing / f"archivo={name}" / f"part-again{i}.parquet"
+                again.write_bytes(next((landing / f"archivo={name}").glob("part-*.parquet")).read_bytes())
+        out = jobs.stream_first_per_key(spark, str(landing), schema, "consultas", "id_consulta", str(work), None)
+        results.append({(r.clave, r.archivo, r.fila): r.n_filas for r in out.collect()})
+        assert len(list((work / "checkpoint/commits").glob("[0-9]*"))) == 3
+        assert "RocksDB" in (work / "checkpoint/offsets/0").read_text()
+    assert results[1] == {k: 4 * n for k, n in results[0].items()}
+    assert spark.conf.get(provider) == before
