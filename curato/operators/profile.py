@@ -36,6 +36,11 @@ BOOL_SETS = [
     {"activo", "inactivo"},
 ]
 
+#: A column sketched at more distinct values than this has more than twenty.
+SURELY_MANY = 1_000
+#: Columns of up to about this many values are judged by their distinct values.
+GROUPED_VALUES = 100_000
+
 
 def stack_tables(tables: dict[str, DataFrame], profile: Callable[..., DataFrame], **opts) -> DataFrame:
     """Run ``profile(df, name)`` on every table and stack the results."""
@@ -390,57 +395,47 @@ def year_distribution(df: DataFrame, name: str, cols: list[str]) -> DataFrame:
 
 def suggest_types(df: DataFrame, name: str, examples: int = 3) -> DataFrame:
     """Type hints (INT, FLOAT, DATETIME, CATEGORY, BOOLEAN) for text columns,
-    with the values that block a numeric type. Hints are not exclusive."""
+    with the values that block a numeric type. Hints are not exclusive.
+
+    Columns of few values are judged by their distinct values, the others cell by
+    cell in one aggregate. Columns of keys are never shuffled.
+    """
     cols = data_columns(df)
-    # Derive each column's forms once, then aggregate plain columns.
-    forms = df.select(
-        *[
-            e
-            for i, c in enumerate(cols)
-            for e in (
-                F.col(c).alias(f"_x{i}"),
-                plain_number(c).alias(f"_n{i}"),
-                parse_date(c).alias(f"_d{i}"),
-                F.lower(strip(c)).alias(f"_l{i}"),
-            )
-        ]
-    )
-    aggs = []
-    for i, c in enumerate(cols):
-        x, num, low = F.col(f"_x{i}"), F.col(f"_n{i}"), F.col(f"_l{i}")
-        aggs += [
-            F.count(x),
-            F.count(num),
+
+    def measures(x: Column, num: Column, date: Column, low: Column, k: Column) -> list[Column]:
+        """Values, numbers, whether those are whole, dates, and whether a boolean set holds all values; each counts ``k`` times."""
+        return [
+            F.coalesce(F.sum(F.when(x.isNotNull(), k)), F.lit(0)),
+            F.coalesce(F.sum(F.when(num.isNotNull(), k)), F.lit(0)),
             F.coalesce(F.bool_and(F.when(num.isNotNull(), num == F.floor(num))), F.lit(True)),
-            F.count(f"_d{i}"),
+            F.coalesce(F.sum(F.when(date.isNotNull(), k)), F.lit(0)),
             F.array(*[F.bool_and(F.when(x.isNotNull(), low.isin(sorted(s)))) for s in BOOL_SETS]),
         ]
-    stats = forms.agg(*aggs).first()
-    # Distinct normalised values from pre-aggregated (column, value) pairs:
-    # one shuffle for all columns instead of one expanded copy per column.
-    per_value = _distinct_values(df)
-    norm_counts = {
-        r.columna: r.n
-        for r in per_value.groupBy("columna").agg(F.count_distinct(normalize_category("valor")).alias("n")).collect()
-    }
-    blocking = (
-        long_values(df, cols)
-        .where(F.col("valor").isNotNull() & plain_number("valor").isNull())
-        .groupBy("columna", "valor")
-        .count()
-    )
-    rank = F.row_number().over(Window.partitionBy("columna").orderBy(F.desc("count"), F.asc("valor")))
-    top = (
-        blocking.withColumn("_r", rank)
-        .where(F.col("_r") <= examples)
-        .groupBy("columna")
-        .agg(F.array_sort(F.collect_list(F.struct("_r", "valor"))).alias("_ex"))
-        .select("columna", F.transform("_ex", lambda s: s["valor"]).alias("_ejemplos"))
-    )
+
+    sizes = dict(zip(cols, df.agg(*[F.approx_count_distinct(F.col(c)) for c in cols]).first(), strict=True))
+    few, many = [c for c in cols if sizes[c] <= GROUPED_VALUES], [c for c in cols if sizes[c] > GROUPED_VALUES]
+    stats, norm_counts = {c: (0, 0, True, 0, []) for c in cols}, {}
+    if few:
+        per_value = long_values(df, few).where(F.col("valor").isNotNull()).groupBy("columna", "valor").agg(F.count(F.lit(1)).alias("_k"))
+        forms = per_value.select("columna", "_k", F.col("valor").alias("_x"), plain_number("valor").alias("_n"), parse_date("valor").alias("_d"), F.lower(strip("valor")).alias("_l"), normalize_category("valor").alias("_c"))
+        for r in forms.groupBy("columna").agg(*measures(*map(F.col, ("_x", "_n", "_d", "_l", "_k"))), F.count_distinct("_c")).collect():
+            stats[r[0]], norm_counts[r[0]] = r[1:6], r[6]
+    if many:
+        # Derive each column's forms once, then aggregate plain columns.
+        forms = df.select(*[e for i, c in enumerate(many) for e in (F.col(c).alias(f"_x{i}"), plain_number(c).alias(f"_n{i}"), parse_date(c).alias(f"_d{i}"), F.lower(strip(c)).alias(f"_l{i}"))])
+        aggs = [e for i in range(len(many)) for e in (*measures(*(F.col(f"_{form}{i}") for form in "xndl"), F.lit(1)), F.approx_count_distinct(f"_l{i}"))]
+        row = forms.agg(*aggs).first()
+        stats |= {c: row[6 * i : 6 * i + 5] for i, c in enumerate(many)}
+        # The sketch only rules columns out, far above the limit of a category; the others are counted exactly.
+        respelled = [c for i, c in enumerate(many) if row[6 * i + 5] <= SURELY_MANY]
+        if respelled:
+            normal = long_values(df, respelled).select("columna", normalize_category("valor").alias("valor")).where(F.col("valor").isNotNull()).distinct()
+            norm_counts |= {r.columna: r.n for r in normal.groupBy("columna").agg(F.count(F.lit(1)).alias("n")).collect()}
+    numeric = [c for c in cols if stats[c][0] and stats[c][1] / stats[c][0] >= 0.9]
     hints = []
-    for i, c in enumerate(cols):
-        n, n_num, whole, n_date, bools = stats[5 * i : 5 * i + 5]
-        n_norm = norm_counts.get(c, 0)
+    for c in cols:
+        n, n_num, whole, n_date, bools = stats[c]
+        n_norm = norm_counts.get(c, SURELY_MANY)
         if n == 0:
             continue
         p = n_num / n
@@ -464,7 +459,20 @@ def suggest_types(df: DataFrame, name: str, examples: int = 3) -> DataFrame:
     ]
     empty = "columna string, sugerencia string, no_convertibles bigint, _wants boolean, distintos bigint"
     base = df.sparkSession.range(1).select(_rows_of(rows)) if rows else df.sparkSession.createDataFrame([], empty)
-    return base.join(top, "columna", "left").select(
+    if numeric:
+        blocking = long_values(df, numeric).where(F.col("valor").isNotNull() & plain_number("valor").isNull()).groupBy("columna", "valor").count()
+        rank = F.row_number().over(Window.partitionBy("columna").orderBy(F.desc("count"), F.asc("valor")))
+        top = (
+            blocking.withColumn("_r", rank)
+            .where(F.col("_r") <= examples)
+            .groupBy("columna")
+            .agg(F.array_sort(F.collect_list(F.struct("_r", "valor"))).alias("_ex"))
+            .select("columna", F.transform("_ex", lambda s: s["valor"]).alias("_ejemplos"))
+        )
+        base = base.join(top, "columna", "left")
+    else:
+        base = base.withColumn("_ejemplos", F.lit(None).cast("array<string>"))
+    return base.select(
         F.lit(name).alias("tabla"),
         "columna",
         "sugerencia",
