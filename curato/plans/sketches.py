@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from curato.functions.text import normalize_category
@@ -72,27 +72,34 @@ def approx_median_impute(spark: SparkSession, data_dir: str, accuracy: int = 10_
 def approx_distinct_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct raw and normalised values per raw text column within 5%.
 
-    A coarse HyperLogLog pass (rsd 0.05) sizes both counts of every column. Each
-    count it puts at most at ``EXACT_DISTINCT_BELOW`` is made again exactly, from
-    pre-aggregated (column, value) pairs; only larger ones pay for a precise
-    sketch (rsd 0.01, well inside the 5% bound). A column with very many
-    spellings of few values so has its values counted exactly.
+    Raw values are sketched first, which needs no text rules (standard error 0.7%).
+    Columns of at most ``EXACT_DISTINCT_BELOW`` values are grouped once, and both
+    counts come from the distinct values. Only the other columns are normalised
+    cell by cell; those with very many spellings of few values are then counted
+    exactly too.
     """
+
+    def sketched(df: DataFrame, values: dict[str, Column]) -> dict[str, int]:
+        got = df.agg(*[F.hll_sketch_estimate(F.hll_sketch_agg(v, 14)) for v in values.values()]).first()
+        return {c: n or 0 for c, n in zip(values, got, strict=True)}
+
     parts = []
     for name, raw in read_raw_tables(spark, data_dir).items():
         cols = data_columns(raw)
-        forms = {c: (F.col(c), normalize_category(c)) for c in cols}
-        both = [(c, i) for c in cols for i in range(2)]
-        coarse = dict(zip(both, raw.agg(*[F.approx_count_distinct(forms[c][i], 0.05) for c, i in both]).first(), strict=True))
-        large = [k for k in both if coarse[k] > EXACT_DISTINCT_BELOW]
-        counts = dict.fromkeys(both, 0)
-        for i, form in enumerate((F.col("valor"), normalize_category("valor"))):
-            small = [c for c in cols if (c, i) not in large]
-            if small:
-                values = long_values(raw, small).select("columna", form.alias("valor")).where(F.col("valor").isNotNull()).distinct()
-                counts.update({(r.columna, i): r.n for r in values.groupBy("columna").agg(F.count(F.lit(1)).alias("n")).collect()})
-        if large:
-            counts.update(zip(large, raw.agg(*[F.approx_count_distinct(forms[c][i], 0.01) for c, i in large]).first(), strict=True))
+        found = sketched(raw, {c: F.col(c) for c in cols})
+        few, many = [c for c in cols if found[c] <= EXACT_DISTINCT_BELOW], [c for c in cols if found[c] > EXACT_DISTINCT_BELOW]
+        counts = {(c, 0): found[c] for c in many} | {(c, i): 0 for c in few for i in range(2)}
+        if few:
+            values = long_values(raw, few).where(F.col("valor").isNotNull()).distinct()
+            for r in values.groupBy("columna").agg(F.count(F.lit(1)).alias("n"), F.count_distinct(normalize_category("valor")).alias("m")).collect():
+                counts[r.columna, 0], counts[r.columna, 1] = r.n, r.m
+        if many:
+            normal = sketched(raw, {c: normalize_category(c) for c in many})
+            counts |= {(c, 1): n for c, n in normal.items()}
+            respelled = [c for c in many if normal[c] <= EXACT_DISTINCT_BELOW]
+            if respelled:
+                values = long_values(raw, respelled).select("columna", normalize_category("valor").alias("valor")).where(F.col("valor").isNotNull()).distinct()
+                counts |= {(r.columna, 1): r.n for r in values.groupBy("columna").agg(F.count(F.lit(1)).alias("n")).collect()}
         rows = [(name, c, counts[c, 0], counts[c, 1]) for c in cols]
         parts.append(spark.createDataFrame(rows, "tabla string, columna string, distintos_crudo bigint, distintos_normalizados bigint"))
     out = parts[0]

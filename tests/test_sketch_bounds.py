@@ -84,6 +84,15 @@ def test_few_values_in_many_spellings_are_counted_exactly(spark, data_dir, monke
     assert exact[0] > 100 > exact[1] == got["comuna"].distintos_normalizados
 
 
+def test_repeated_values_are_normalised_once(spark, data_dir, monkeypatch):
+    patients = {"pacientes": sketches.read_raw_tables(spark, data_dir)["pacientes"]}
+    monkeypatch.setattr(sketches, "read_raw_tables", lambda *_: patients)
+    normalised = []
+    monkeypatch.setattr(sketches, "normalize_category", lambda c: normalised.append(c) or normalize_category(c))
+    sketches.approx_distinct_profile(spark, data_dir)
+    assert normalised == ["valor"]  # the distinct values, not the cells of every column
+
+
 def test_approx_top_values_bounds(spark, data_dir):
     freq = exploration.value_frequencies(spark, data_dir)
     rows = {r.tabla: r.n for r in exploration.describe_schema(spark, data_dir).select("tabla", F.col("filas").alias("n")).distinct().collect()}
